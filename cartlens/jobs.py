@@ -9,10 +9,24 @@ they wrote, read back. Everything else is a lazy plan over the feeds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlens.functions import columns as C
+from cartlens.operators import quality as Q
+from cartlens.operators.dedup import conflicting_rows, consistent_rows, key_violations
 from cartlens.plans import analytics as A
+from cartlens.plans import customers as CU
+from cartlens.plans import lifecycle as L
+from cartlens.plans import model as M
+from cartlens.plans import movies as MV
+from cartlens.plans import pipeline as P
+from cartlens.plans import prices as PR
 from cartlens.plans.sales import sales_lines as _sales_lines
-from cartlens.sources.feeds import read_feed
+from cartlens.session import new_run_folder, output_root
+from cartlens.sources import jdbc
+from cartlens.sources import warehouse as W
+from cartlens.sources.csv_io import read_csv, write_csv
+from cartlens.sources.feeds import CART_COLUMNS, read_feed
 
 
 def _sales(spark: SparkSession, base: str, require_price: bool = True) -> DataFrame:
@@ -129,3 +143,350 @@ def approx_monthly_active_customers(spark: SparkSession, base: str) -> DataFrame
 def approx_basket_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate basket value quantiles per segment."""
     return A.approx_basket_value_quantiles(_sales(spark, base))
+
+
+# --- The load job's targets and the keyed warehouse -------------------------------------
+
+
+def _feeds(spark: SparkSession, base: str):
+    return (
+        read_feed(spark, base, "products"),
+        read_feed(spark, base, "customers"),
+        read_feed(spark, base, "carts"),
+    )
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/{name}"
+
+
+def build_product(spark: SparkSession, base: str) -> DataFrame:
+    """Load target ``product``: cart lines with known product and customer."""
+    products, customers, carts = _feeds(spark, base)
+    return M.build_product(products, customers, carts)
+
+
+def build_product_variation(spark: SparkSession, base: str) -> DataFrame:
+    """Load target ``product_variation`` with gap-free reproducible ids."""
+    products, _, carts = _feeds(spark, base)
+    return M.build_product_variation(M.numbered_variation_lines(products, carts))
+
+
+def build_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Load target ``customer``."""
+    return M.build_customer(read_feed(spark, base, "customers"))
+
+
+def build_cart(spark: SparkSession, base: str) -> DataFrame:
+    """Load target ``cart``, each line pointing at its own variation row."""
+    products, _, carts = _feeds(spark, base)
+    return M.build_cart(M.numbered_variation_lines(products, carts))
+
+
+def cart_variation_fanout_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Size of a cart-to-variation join on product id alone, per product."""
+    products, _, carts = _feeds(spark, base)
+    return M.cart_variation_fanout_summary(carts, products)
+
+
+def keyed_product(spark: SparkSession, base: str) -> DataFrame:
+    """Declared product table."""
+    products, customers, carts = _feeds(spark, base)
+    return M.keyed_product(products, customers, carts)
+
+
+def keyed_product_variation(spark: SparkSession, base: str) -> DataFrame:
+    """Declared product_variation table."""
+    products, _, carts = _feeds(spark, base)
+    return M.keyed_product_variation(M.keyed_lines(carts, products))
+
+
+def keyed_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Declared customer table."""
+    return M.keyed_customer(read_feed(spark, base, "customers"))
+
+
+def keyed_cart(spark: SparkSession, base: str) -> DataFrame:
+    """Declared cart table."""
+    products, _, carts = _feeds(spark, base)
+    return M.keyed_cart(M.keyed_lines(carts, products))
+
+
+def cart_lines_with_product(spark: SparkSession, base: str) -> DataFrame:
+    """Every cart line with its product's raw fields."""
+    products, _, carts = _feeds(spark, base)
+    return M.cart_lines_with_product(carts, products)
+
+
+def product_price_sku_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Every product's price as units and cents and its SKU as family and variation."""
+    products = read_feed(spark, base, "products")
+    return products.select(
+        "id",
+        C.sku_family("sku").alias("family"),
+        C.sku_variation("sku").alias("variation"),
+        C.price_units("price").alias("units"),
+        C.price_cents("price").alias("cents"),
+    )
+
+
+def cart_time_epochs(spark: SparkSession, base: str) -> DataFrame:
+    """Every cart line's times as Unix seconds, and the removal time back as a timestamp."""
+    carts = read_feed(spark, base, "carts")
+    delete_epoch = C.epoch_seconds("delete_at")
+    return carts.select(
+        "id",
+        C.epoch_seconds("created_at").alias("create_epoch"),
+        delete_epoch.alias("delete_epoch"),
+        C.epoch_to_timestamp(delete_epoch).alias("delete_time"),
+    )
+
+
+def cart_preview(spark: SparkSession, base: str) -> DataFrame:
+    """The first 20 cart rows in full-row order, numbered."""
+    carts = read_feed(spark, base, "carts")
+    return Q.preview(carts, CART_COLUMNS, 20)
+
+
+def cart_data_transform(spark: SparkSession, base: str) -> DataFrame:
+    """The nightly load: four targets as CSV folders (and database tables when configured)."""
+    products, customers, carts = _feeds(spark, base)
+    return P.cart_data_transform(
+        products, customers, carts, _out(spark, "cart_data_transform"), jdbc.connection_from_env()
+    )
+
+
+def keyed_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load and publish the declared warehouse, partitioned by year."""
+    products, customers, carts = _feeds(spark, base)
+    return P.keyed_warehouse_load(products, customers, carts, _out(spark, "warehouse"))
+
+
+def cart_incremental_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the cart feed in id-range batches, resuming after the last recorded batch."""
+    carts = read_feed(spark, base, "carts")
+    root = new_run_folder(output_root(spark), "incremental")
+    return P.incremental_cart_load(spark, root, P.id_range_batches(carts, 4))
+
+
+def cart_time_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
+    """Store the keyed cart table by year and month of creation; rows per partition."""
+    products, _, carts = _feeds(spark, base)
+    path = _out(spark, "cart_by_month")
+    W.write_time_partitioned(M.keyed_cart(M.keyed_lines(carts, products)), path, "create_time")
+    stored = spark.read.parquet(path)
+    return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def customer_bucketed_write(spark: SparkSession, base: str) -> DataFrame:
+    """Store customers as a table bucketed and sorted by id; read it back."""
+    customers = read_feed(spark, base, "customers")
+    return W.write_bucketed(
+        customers, "customer_by_id", "id", 16, path=_out(spark, "customer_by_id")
+    )
+
+
+def csv_table_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the customer target as header CSV parts and read it back."""
+    path = _out(spark, "export") + "/target_customer.csv"
+    write_csv(M.build_customer(read_feed(spark, base, "customers")), path)
+    return read_csv(spark, path, P.TARGET_SCHEMAS["customer"])
+
+
+# --- Feed quality ------------------------------------------------------------------------
+
+
+def conform_products(spark: SparkSession, base: str) -> DataFrame:
+    """Product rows cast to declared types; rejected rows go to the quarantine."""
+    products = read_feed(spark, base, "products")
+    Q.rejected(products, Q.PRODUCT_CHECKS, "products").write.mode("overwrite").parquet(
+        _out(spark, "quarantine/products")
+    )
+    return Q.conform_products(products)
+
+
+def conform_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customer rows cast to declared types; rejected rows go to the quarantine."""
+    customers = read_feed(spark, base, "customers")
+    Q.rejected(customers, Q.CUSTOMER_CHECKS, "customers").write.mode("overwrite").parquet(
+        _out(spark, "quarantine/customers")
+    )
+    return Q.conform_customers(customers)
+
+
+def conform_carts(spark: SparkSession, base: str) -> DataFrame:
+    """Cart rows cast to declared types; rejected rows go to the quarantine."""
+    carts = read_feed(spark, base, "carts")
+    Q.rejected(carts, Q.CART_CHECKS, "carts").write.mode("overwrite").parquet(
+        _out(spark, "quarantine/carts")
+    )
+    return Q.conform_carts(carts)
+
+
+def rejected_feed_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed value failing its declared type or length."""
+    products, customers, carts = _feeds(spark, base)
+    return Q.rejected_feed_rows(products, customers, carts)
+
+
+def cart_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Cart ids that are NULL or delivered more than once."""
+    return key_violations(read_feed(spark, base, "carts"), "id")
+
+
+def orphan_cart_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Cart lines with a missing or unknown product or customer."""
+    products, customers, carts = _feeds(spark, base)
+    return Q.orphan_cart_lines(carts, products, customers)
+
+
+def invalid_cart_timelines(spark: SparkSession, base: str) -> DataFrame:
+    """Cart lines with missing, malformed or reversed times."""
+    return Q.invalid_cart_timelines(read_feed(spark, base, "carts"))
+
+
+def duplicate_sku_report(spark: SparkSession, base: str) -> DataFrame:
+    """SKUs carried by more than one product."""
+    return Q.duplicate_sku_report(read_feed(spark, base, "products"))
+
+
+def cart_line_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per consistently delivered cart id; conflicting ids go to the quarantine."""
+    carts = read_feed(spark, base, "carts")
+    conflicting_rows(carts, "id").write.mode("overwrite").parquet(
+        _out(spark, "quarantine/cart_conflicts")
+    )
+    return consistent_rows(carts, "id")
+
+
+def feed_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-column profile of the three source feeds."""
+    products, customers, carts = _feeds(spark, base)
+    return Q.feed_quality_report(products, customers, carts)
+
+
+# --- Customers ---------------------------------------------------------------------------
+
+
+def customer_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the change feed and publish the result as a new customer version."""
+    customers = read_feed(spark, base, "customers")
+    updates = read_feed(spark, base, "customer_updates")
+    root = _out(spark, "customer_versions")
+    version = W.new_version()
+    path = W.version_path(root, version, "customer")
+    CU.apply_changes(customers, updates).write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    W.commit_version(spark, root, version, {"customer": written.count()})
+    return W.read_published(spark, root, "customer")
+
+
+def customer_scd2_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every customer, with validity times, stored as a history table."""
+    customers = read_feed(spark, base, "customers")
+    updates = read_feed(spark, base, "customer_updates")
+    path = _out(spark, "customer_history")
+    CU.scd2_history(customers, updates).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def customer_snapshot_as_of(spark: SparkSession, base: str, as_of: str = "2024-11-01 00:00:00") -> DataFrame:
+    """The customer table as it stood at ``as_of`` (UTC)."""
+    customers = read_feed(spark, base, "customers")
+    updates = read_feed(spark, base, "customer_updates")
+    return CU.snapshot_as_of(customers, updates, F.to_timestamp(F.lit(as_of)))
+
+
+def customer_duplicate_names(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose names match after Unicode and case normalisation."""
+    return CU.duplicate_names(read_feed(spark, base, "customers"))
+
+
+# --- Prices ------------------------------------------------------------------------------
+
+
+def _intervals(spark: SparkSession, base: str) -> DataFrame:
+    return PR.price_intervals(read_feed(spark, base, "products"), read_feed(spark, base, "price_changes"))
+
+
+def price_history_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Each product's price validity intervals."""
+    return _intervals(spark, base).select("product_id", "valid_from", "valid_to", "price")
+
+
+def sales_at_effective_price(spark: SparkSession, base: str) -> DataFrame:
+    """Every sale valued at the price in force on its day."""
+    priced = PR.sales_at_effective_price(_sales(spark, base, require_price=False), _intervals(spark, base))
+    return priced.select("cart_id", "product_id", "sold_at", "quantity", "price", "revenue")
+
+
+def price_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Sales in the 180 days before and after each price change."""
+    iv = _intervals(spark, base)
+    priced = PR.sales_at_effective_price(_sales(spark, base, require_price=False), iv)
+    return PR.price_change_impact(priced, iv)
+
+
+# --- Lifecycle ---------------------------------------------------------------------------
+
+
+def cart_retention_split(spark: SparkSession, base: str) -> DataFrame:
+    """Keep cart rows of the last 730 days (or with no time); archive the rest."""
+    carts = read_feed(spark, base, "carts")
+    kept, expired = L.retention_split(carts)
+    root = _out(spark, "retention")
+    expired.write.mode("overwrite").parquet(f"{root}/archive")
+    live = kept.withColumn("created_ts", C.parse_time("created_at"))
+    W.write_time_partitioned(live, f"{root}/live", "created_ts", grain="month")
+    return spark.read.parquet(f"{root}/live").select(*CART_COLUMNS)
+
+
+def end_of_life_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products without a sale in the last 180 days."""
+    return L.end_of_life_products(
+        read_feed(spark, base, "products"), _sales(spark, base, require_price=False)
+    )
+
+
+def discontinued_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers without a sale in the last 365 days."""
+    return L.discontinued_customers(read_feed(spark, base, "customers"), _sales(spark, base))
+
+
+def late_cart_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Cart lines created more than a day before lines delivered ahead of them."""
+    return L.late_lines(read_feed(spark, base, "carts"))
+
+
+# --- Movies ------------------------------------------------------------------------------
+
+
+def movie_catalogue_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Movie titles split into name and year, genres into a list."""
+    return MV.parse_catalogue(read_feed(spark, base, "movies"))
+
+
+def movie_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per movie: ratings, mean rating, latest rating time."""
+    return MV.rating_summary(read_feed(spark, base, "movies"), read_feed(spark, base, "ratings"))
+
+
+def latest_rating_per_user_movie(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's current rating of each movie."""
+    return MV.latest_ratings(read_feed(spark, base, "ratings"))
+
+
+def top_movies_per_genre_decade(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most-rated movies per genre and decade of rating."""
+    return MV.top_movies_per_genre_decade(
+        read_feed(spark, base, "movies"), read_feed(spark, base, "ratings")
+    )
+
+
+# --- Files -------------------------------------------------------------------------------
+
+
+def download_file_names(spark: SparkSession, base: str) -> DataFrame:
+    """The file name each download link is saved under."""
+    downloads = read_feed(spark, base, "downloads")
+    return downloads.select("link_id", C.url_file_name("url").alias("file_name"))

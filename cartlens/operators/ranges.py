@@ -1,0 +1,48 @@
+"""Cutting rows into ordered ranges of a numeric column.
+
+Order-dependent work (gap-free numbering, running maxima) cannot use a window
+over the whole table without moving every row into one task. Instead the rows
+are cut into ranges of the ordering column with bounds taken once from
+approximate quantiles, each range is processed by its own window, and a
+prefix over one summary row per range stitches the ranges together.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def range_splits(df: DataFrame, col: str, ranges: int) -> list[float]:
+    """Bounds cutting ``col`` into about ``ranges`` equally filled ranges."""
+    if ranges <= 1:
+        return [float("-inf"), float("inf")]
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = df.select(F.col(col).cast("double").alias(col)).approxQuantile(
+        col, probs, 1.0 / (4 * ranges)
+    )
+    inner = sorted(set(c for c in cuts if c is not None))
+    return [float("-inf"), *inner, float("inf")]
+
+
+def with_range(df: DataFrame, col: str, ranges: int | None = None, out: str = "_range") -> DataFrame:
+    """Add ``out``: the index of the range holding ``col``, -1 for NULL.
+
+    Ranges follow the order of ``col``: every value in range i is below every
+    value in range i + 1. ``ranges`` defaults to the session's shuffle
+    partitions. Rows sharing one value of ``col`` always share a range, so the
+    column should be close to unique.
+    """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splits = range_splits(df, col, ranges)
+    bucketizer = Bucketizer(
+        splits=splits, inputCol="_range_value", outputCol=out, handleInvalid="keep"
+    )
+    valued = df.withColumn("_range_value", F.col(col).cast("double"))
+    return (
+        bucketizer.transform(valued)
+        .withColumn(out, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.col(out).cast("int")))
+        .drop("_range_value")
+    )
