@@ -16,17 +16,19 @@ from cartlens.operators import quality as Q
 from cartlens.operators.dedup import conflicting_rows, consistent_rows, key_violations
 from cartlens.plans import analytics as A
 from cartlens.plans import customers as CU
+from cartlens.plans import graph as G
 from cartlens.plans import lifecycle as L
 from cartlens.plans import model as M
 from cartlens.plans import movies as MV
 from cartlens.plans import pipeline as P
 from cartlens.plans import prices as PR
 from cartlens.plans.sales import sales_lines as _sales_lines
-from cartlens.session import new_run_folder, output_root
+from cartlens.session import checkpoint_dir, new_run_folder, output_root
 from cartlens.sources import jdbc
 from cartlens.sources import warehouse as W
 from cartlens.sources.csv_io import read_csv, write_csv
-from cartlens.sources.feeds import CART_COLUMNS, read_feed
+from cartlens.sources.feeds import CART_COLUMNS, SCHEMAS, read_feed
+from cartlens.streaming import feeds as S
 
 
 def _sales(spark: SparkSession, base: str, require_price: bool = True) -> DataFrame:
@@ -490,3 +492,84 @@ def download_file_names(spark: SparkSession, base: str) -> DataFrame:
     """The file name each download link is saved under."""
     downloads = read_feed(spark, base, "downloads")
     return downloads.select("link_id", C.url_file_name("url").alias("file_name"))
+
+
+# --- Streams -----------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = new_run_folder(output_root(spark), name)
+    ckpt = new_run_folder(checkpoint_dir(spark).rstrip("/") + "/streams", name)
+    return out, ckpt
+
+
+def stream_cart_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the cart feed as a stream, each distinct row once."""
+    out, ckpt = _stream_folders(spark, "stream_cart_ingest")
+    S.ingest_distinct(S.read_feed_stream(spark, base, "carts", pattern="carts.parquet"), out, ckpt)
+    return spark.read.schema(SCHEMAS["carts"]).parquet(out)
+
+
+def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly sales totals maintained from the cart stream."""
+    out, ckpt = _stream_folders(spark, "stream_hourly_sales")
+    lines = S.read_feed_stream(spark, base, "carts", pattern="carts.parquet")
+    result = S.hourly_sales(lines, read_feed(spark, base, "products"), read_feed(spark, base, "customers"))
+    S.run_complete(result, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Shopping sessions per customer maintained from the cart stream."""
+    out, ckpt = _stream_folders(spark, "stream_cart_sessions")
+    lines = S.read_feed_stream(spark, base, "carts", pattern="carts.parquet")
+    S.run_complete(S.cart_sessions(lines), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
+    """Open cart lines and units per customer maintained from the cart stream."""
+    out, ckpt = _stream_folders(spark, "stream_open_cart_contents")
+    lines = S.read_feed_stream(spark, base, "carts", pattern="carts.parquet")
+    S.run_complete(S.open_cart_contents(lines), out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The customer table kept current from the change stream."""
+    out, ckpt = _stream_folders(spark, "stream_customer_changes")
+    changes = S.read_feed_stream(spark, base, "customer_updates", pattern="customer_updates.parquet")
+    S.apply_customer_changes(read_feed(spark, base, "customers"), changes, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def stream_movie_rating_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rating counts per movie and decade maintained from the rating stream."""
+    out, ckpt = _stream_folders(spark, "stream_movie_rating_counts")
+    ratings = S.read_feed_stream(spark, base, "ratings", pattern="ratings.parquet")
+    S.run_complete(S.rating_counts(ratings), out, ckpt)
+    return spark.read.parquet(out)
+
+
+# --- Co-purchase graph and basket mining ---------------------------------------------------
+
+
+def co_purchased_product_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Product pairs sharing at least two baskets."""
+    return G.product_pairs(_sales(spark, base), min_baskets=2)
+
+
+def copurchase_components(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters of products connected through shared baskets."""
+    checkpoint_dir(spark)
+    items = G.basket_products(_sales(spark, base)).checkpoint()
+    cc = G.connected_components(G.vertices(items), G.edges(items))
+    return cc.select(F.col("v").alias("product_id"), "component_id")
+
+
+def product_copurchase_rank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of products in the co-purchase graph."""
+    checkpoint_dir(spark)
+    items = G.basket_products(_sales(spark, base)).checkpoint()
+    pr = G.pagerank(G.vertices(items), G.edges(items))
+    return pr.select(F.col("v").alias("product_id"), "rank")
