@@ -8,6 +8,8 @@ they wrote, read back. Everything else is a lazy plan over the feeds.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from cartlens.operators.dedup import conflicting_rows, consistent_rows, key_viol
 from cartlens.plans import analytics as A
 from cartlens.plans import customers as CU
 from cartlens.plans import graph as G
+from cartlens.plans import learning as ML
 from cartlens.plans import lifecycle as L
+from cartlens.plans import mapping as MP
 from cartlens.plans import model as M
 from cartlens.plans import movies as MV
 from cartlens.plans import pipeline as P
@@ -573,3 +577,75 @@ def product_copurchase_rank(spark: SparkSession, base: str) -> DataFrame:
     items = G.basket_products(_sales(spark, base)).checkpoint()
     pr = G.pagerank(G.vertices(items), G.edges(items))
     return pr.select(F.col("v").alias("product_id"), "rank")
+
+
+def frequent_family_itemsets(spark: SparkSession, base: str) -> DataFrame:
+    """Families that often share a basket, with support."""
+    return G.family_itemsets(_sales(spark, base))
+
+
+# --- Learned models ------------------------------------------------------------------------
+
+RATING_CUTOFF = "2023-01-01 00:00:00"
+CHURN_CUTOFF = "2024-01-01 00:00:00"
+CHURN_TRAIN_CUTOFF = "2023-01-01 00:00:00"
+
+
+def movie_rating_model(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted ratings for the current ratings given after the cutoff."""
+    train, test = ML.rating_split(read_feed(spark, base, "ratings"), RATING_CUTOFF)
+    return ML.predict_ratings(train, test)
+
+
+def movie_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Ten unseen movies for every user with ratings before the cutoff."""
+    train, _ = ML.rating_split(read_feed(spark, base, "ratings"), RATING_CUTOFF)
+    return ML.popular_unseen(train, read_feed(spark, base, "movies"))
+
+
+def customer_churn_model(spark: SparkSession, base: str) -> DataFrame:
+    """Churn probability of every customer buying before the cutoff, with the outcome."""
+    return ML.churn_scores(_sales(spark, base), CHURN_CUTOFF, CHURN_TRAIN_CUTOFF)
+
+
+def family_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast of each family's units for the last quarter of 2024."""
+    train_end = 2024 * 12 + 8
+    horizon = 3
+    sales = _sales(spark, base).filter(F.col("family").isNotNull())
+    m = (F.year("sold_on") * 12 + F.month("sold_on") - 1).cast("int")
+    actual = sales.groupBy("family", m.alias("m")).agg(F.sum("quantity").alias("units"))
+    first = actual.filter(F.col("m") <= train_end).groupBy("family").agg(F.min("m").alias("first"))
+    grid = first.select(
+        "family", F.explode(F.sequence("first", F.lit(train_end + horizon))).alias("m")
+    )
+    monthly = grid.join(actual, ["family", "m"], "left").select(
+        "family", "m", F.coalesce("units", F.lit(0)).cast("bigint").alias("units")
+    )
+    fc = ML.family_forecast(monthly.filter(F.col("m") <= train_end), train_end, horizon)
+    out = monthly.filter(F.col("m") > train_end).join(fc, ["family", "m"])
+    month = F.make_date((F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1))
+    return out.select(
+        "family", month.alias("month"), F.col("units").alias("actual_units"), "forecast_units"
+    )
+
+
+# --- Configured loads ----------------------------------------------------------------------
+
+CONFIG_DIR = Path(__file__).parent / "configs"
+
+
+def template_mapping_load(spark: SparkSession, base: str) -> DataFrame:
+    """A cart-line report built from the bundled mapping template."""
+    products, customers, carts = _feeds(spark, base)
+    template = MP.load_config(CONFIG_DIR / "cart_line_report.json")
+    sources = {"products": products, "customers": customers, "carts": carts}
+    return MP.template_mapping(sources, template)
+
+
+def config_target_load(spark: SparkSession, base: str) -> DataFrame:
+    """Daily family sales created and loaded from the bundled target configuration."""
+    products, customers, carts = _feeds(spark, base)
+    config = MP.load_config(CONFIG_DIR / "daily_family_sales.json")
+    sources = {"products": products, "customers": customers, "carts": carts}
+    return MP.target_from_config(sources, config, _out(spark, "configured"))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
-from cartlens.plans.sales import baskets, cart_lines
+from cartlens.functions import sql_exprs as Q
+from cartlens.plans.sales import baskets, cart_lines, with_sales
 
 
 def _ranked_top(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
@@ -403,3 +404,163 @@ def approx_basket_value_quantiles(sales: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+# Reference statements in DuckDB SQL over the tables, for the queries above.
+
+TOP_PRODUCTS_BY_REVENUE_SQL = with_sales("""
+, per_product AS (SELECT product_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+                         CAST(sum(quantity) AS BIGINT) AS units FROM sales GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+       pp.product_id, p.name AS product_name, revenue, units
+FROM per_product pp JOIN products p ON p.id = pp.product_id
+ORDER BY revenue DESC, pp.product_id LIMIT 10
+""")
+
+TOP_PRODUCTS_BY_UNITS_SQL = with_sales("""
+, per_product AS (SELECT product_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+                         CAST(sum(quantity) AS BIGINT) AS units FROM sales GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INTEGER) AS rank,
+       pp.product_id, p.name AS product_name, units, revenue
+FROM per_product pp JOIN products p ON p.id = pp.product_id
+ORDER BY units DESC, pp.product_id LIMIT 10
+""")
+
+MONTHLY_FAMILY_SALES_SQL = with_sales("""
+, m AS (SELECT family, CAST(date_trunc('month', sold_on) AS DATE) AS month,
+               CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+        FROM sales WHERE family IS NOT NULL GROUP BY 1, 2)
+SELECT a.family, a.month, a.units, a.revenue,
+       CAST(a.units - coalesce(b.units, 0) AS BIGINT) AS units_change,
+       CAST(a.revenue - coalesce(b.revenue, 0) AS DECIMAL(38,2)) AS revenue_change
+FROM m a LEFT JOIN m b ON b.family = a.family AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+""")
+
+CUSTOMER_PURCHASE_QUANTITY_SQL = with_sales("""
+SELECT customer_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(quantity) AS DOUBLE) / count(*) AS mean_units
+FROM sales GROUP BY customer_id
+""")
+
+SEASONAL_FAMILY_SALES_SQL = with_sales("""
+, fam AS (SELECT * FROM sales WHERE family IS NOT NULL),
+span AS (SELECT date_trunc('month', min(sold_on)) AS f, date_trunc('month', max(sold_on)) AS l FROM fam),
+months AS (SELECT unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS m FROM span),
+covered AS (SELECT month(m) AS moy, count(*) AS covered FROM months GROUP BY 1),
+total_months AS (SELECT count(*) AS n FROM months),
+per_moy AS (SELECT family, month(sold_on) AS moy, sum(quantity) AS units FROM fam GROUP BY 1, 2),
+totals AS (SELECT family, sum(quantity) AS total FROM fam GROUP BY 1)
+SELECT t.family, CAST(c.moy AS INTEGER) AS month_of_year,
+       CAST(coalesce(pm.units, 0) AS DOUBLE) / c.covered AS mean_units,
+       (CAST(coalesce(pm.units, 0) AS DOUBLE) / c.covered) / (CAST(t.total AS DOUBLE) / tm.n) AS seasonal_index
+FROM totals t CROSS JOIN covered c CROSS JOIN total_months tm
+LEFT JOIN per_moy pm ON pm.family = t.family AND pm.moy = c.moy
+""")
+
+MOST_ACTIVE_CUSTOMERS_SQL = with_sales("""
+, per AS (SELECT customer_id, count(DISTINCT sold_on) AS baskets,
+                 CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM sales GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY baskets DESC, revenue DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, baskets, revenue
+FROM per ORDER BY baskets DESC, revenue DESC, customer_id LIMIT 10
+""")
+
+PURCHASE_FREQUENCY_BY_SEGMENT_SQL = with_sales("""
+, b AS (SELECT DISTINCT customer_id, segment, sold_on FROM sales),
+g AS (SELECT segment, customer_id,
+             sold_on - lag(sold_on) OVER (PARTITION BY customer_id ORDER BY sold_on) AS gap FROM b)
+SELECT segment, count(DISTINCT customer_id) AS buyers, count(*) AS baskets,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT customer_id) AS baskets_per_buyer,
+       avg(gap) AS mean_days_between
+FROM g GROUP BY segment
+""")
+
+VARIATION_PREFERENCE_BY_SEGMENT_SQL = with_sales("""
+, s AS (SELECT * FROM sales WHERE family IS NOT NULL AND variation IS NOT NULL),
+cell AS (SELECT segment, family, variation, count(DISTINCT customer_id) AS buyers,
+                CAST(sum(quantity) AS BIGINT) AS units FROM s GROUP BY ALL),
+seg_fam AS (SELECT segment, family, sum(quantity) AS u FROM s GROUP BY ALL),
+var_all AS (SELECT family, variation, sum(quantity) AS u FROM s GROUP BY ALL),
+fam_all AS (SELECT family, sum(quantity) AS u FROM s GROUP BY ALL)
+SELECT c.segment, c.family, c.variation, c.buyers, c.units,
+       CAST(c.units AS DOUBLE) / sf.u AS share,
+       CAST(va.u AS DOUBLE) / fa.u AS overall_share,
+       (CAST(c.units AS DOUBLE) / sf.u) / (CAST(va.u AS DOUBLE) / fa.u) AS lift
+FROM cell c
+JOIN seg_fam sf ON sf.family = c.family AND sf.segment IS NOT DISTINCT FROM c.segment
+JOIN var_all va ON va.family = c.family AND va.variation = c.variation
+JOIN fam_all fa ON fa.family = c.family
+""")
+
+BASKET_SIZE_BY_SEGMENT_SQL = with_sales("""
+, b AS (SELECT customer_id, sold_on, any_value(segment) AS segment, count(*) AS lines,
+               sum(quantity) AS units, sum(revenue) AS value FROM sales GROUP BY 1, 2)
+SELECT segment, count(*) AS baskets, CAST(sum(lines) AS DOUBLE) / count(*) AS mean_lines,
+       CAST(sum(units) AS DOUBLE) / count(*) AS mean_units,
+       CAST(sum(value) AS DOUBLE) / count(*) AS mean_value
+FROM b GROUP BY segment
+""")
+
+TOP_VARIATIONS_PER_FAMILY_SQL = with_sales("""
+, v AS (SELECT family, variation, CAST(sum(quantity) AS BIGINT) AS units FROM sales
+        WHERE family IS NOT NULL AND variation IS NOT NULL GROUP BY 1, 2)
+SELECT family, CAST(rank AS INTEGER) AS rank, variation, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY family ORDER BY units DESC, variation) AS rank FROM v)
+WHERE rank <= 3
+""")
+
+TIME_TO_FIRST_PURCHASE_SQL = with_sales(f"""
+, d AS (SELECT s.family, s.product_id, s.sold_on - {Q.day('p.created_at')} AS days
+        FROM sales s JOIN products p ON p.id = s.product_id
+        WHERE s.family IS NOT NULL AND {Q.day('p.created_at')} IS NOT NULL),
+c AS (SELECT * FROM d WHERE days >= 0),
+pp AS (SELECT family, product_id, min(days) AS first_days FROM c GROUP BY 1, 2)
+SELECT pp.family, count(*) AS products, avg(first_days) AS mean_days_to_first,
+       (SELECT avg(days) FROM c WHERE c.family = pp.family) AS mean_days_to_sale
+FROM pp GROUP BY pp.family
+""")
+
+CUSTOMER_RFM_SQL = with_sales("""
+SELECT customer_id, max(sold_on) AS last_sale_on,
+       CAST((SELECT max(sold_on) FROM sales) - max(sold_on) AS INTEGER) AS recency_days,
+       count(DISTINCT sold_on) AS frequency, CAST(sum(revenue) AS DECIMAL(38,2)) AS monetary
+FROM sales GROUP BY customer_id
+""")
+
+CART_ABANDONMENT_BY_PRODUCT_SQL = f"""
+WITH {Q.LINES_CTE}
+SELECT product_id, count(*) AS lines, count(delete_at) AS removed,
+       CAST(count(delete_at) AS DOUBLE) / count(*) AS removal_rate
+FROM lines WHERE product_id IN (SELECT id FROM products) GROUP BY product_id
+"""
+
+SIGNUP_COHORT_RETENTION_SQL = with_sales(f"""
+, cohort AS (SELECT id AS customer_id, CAST(date_trunc('month', {Q.ts('created_at')}) AS DATE) AS cohort_month
+             FROM customers WHERE {Q.ts('created_at')} IS NOT NULL),
+size AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1),
+act AS (SELECT c.cohort_month,
+               CAST((year(s.sold_on) - year(c.cohort_month)) * 12 + month(s.sold_on) - month(c.cohort_month) AS INTEGER)
+                 AS months_since, s.customer_id
+        FROM sales s JOIN cohort c USING (customer_id))
+SELECT a.cohort_month, a.months_since, z.cohort_size, count(DISTINCT a.customer_id) AS active,
+       CAST(count(DISTINCT a.customer_id) AS DOUBLE) / z.cohort_size AS retention
+FROM act a JOIN size z USING (cohort_month) WHERE a.months_since >= 0
+GROUP BY a.cohort_month, a.months_since, z.cohort_size
+""")
+
+SALES_CUBE_FAMILY_YEAR_SEGMENT_SQL = with_sales("""
+, s AS (SELECT *, CAST(year(sold_on) AS INTEGER) AS year FROM sales WHERE family IS NOT NULL)
+SELECT family, year, segment,
+       grouping(family) = 1 AS family_all, grouping(year) = 1 AS year_all, grouping(segment) = 1 AS segment_all,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, count(*) AS sales
+FROM s GROUP BY CUBE (family, year, segment)
+""")
+
+SKU_FAMILY_CATALOGUE_SQL = f"""
+WITH p AS (SELECT {Q.family('sku')} AS family, {Q.variation('sku')} AS variation,
+                  {Q.price('price')} AS price, {Q.day('created_at')} AS created FROM products)
+SELECT family, count(*) AS products, count(DISTINCT variation) AS variations,
+       min(CASE WHEN price > 0 THEN price END) AS min_price,
+       max(CASE WHEN price > 0 THEN price END) AS max_price, min(created) AS first_created
+FROM p WHERE family IS NOT NULL GROUP BY family
+"""

@@ -160,3 +160,26 @@ def pagerank(
     return vertices_df.join(ranks, "v", "left").select(
         "v", F.coalesce("rank", F.lit(base)).alias("rank")
     )
+
+
+def family_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
+    """Sets of families sharing baskets at least ``min_support`` of the time (FP-growth).
+
+    Every subset of a frequent set is frequent too, and FP-growth returns them all.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    baskets = (
+        sales.filter(F.col("family").isNotNull())
+        .groupBy("customer_id", "sold_on")
+        .agg(F.array_distinct(F.collect_list("family")).alias("items"))
+    )
+    total = baskets.count()
+    if total == 0:
+        return baskets.sparkSession.createDataFrame([], "items ARRAY<STRING>, baskets BIGINT, support DOUBLE")
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+    return model.freqItemsets.select(
+        F.array_sort("items").alias("items"),
+        F.col("freq").cast("bigint").alias("baskets"),
+        (F.col("freq") / F.lit(total)).cast("double").alias("support"),
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
+from cartlens.functions import sql_exprs as Q
 from cartlens.operators.keys import sequential_ids
 from cartlens.plans.sales import cart_lines
 
@@ -189,3 +190,101 @@ def keyed_product(products: DataFrame, customers: DataFrame, carts: DataFrame) -
         C.sku_family("product_sku").alias("sku"),
         F.col("first.t").alias("create_time"),
     )
+
+
+# Reference statements in DuckDB SQL over the tables, for the queries above.
+
+BUILD_PRODUCT_SQL = f"""
+SELECT p.id, c.customer_id, p.name, {Q.family_raw('p.sku')} AS sku, {Q.epoch('c.created_at')} AS create_time
+FROM carts c JOIN products p ON p.id = c.product_id
+WHERE c.customer_id IN (SELECT id FROM customers)
+"""
+
+_VARIATION_LINES = """
+SELECT c.*, p.price AS product_price, p.sku AS product_sku,
+       row_number() OVER (ORDER BY c.id NULLS FIRST, c.product_id NULLS FIRST, c.customer_id NULLS FIRST,
+                          c.quantity NULLS FIRST, c.created_at NULLS FIRST, c.delete_at NULLS FIRST) AS variation_id
+FROM carts c JOIN products p ON p.id = c.product_id
+"""
+
+BUILD_PRODUCT_VARIATION_SQL = f"""
+WITH v AS ({_VARIATION_LINES})
+SELECT variation_id AS id, product_id, customer_id, {Q.units('product_price')} AS price,
+       {Q.cents('product_price')} AS decimal_part, {Q.variation_raw('product_sku')} AS sku,
+       {Q.epoch('created_at')} AS create_time
+FROM v
+"""
+
+BUILD_CUSTOMER_SQL = f"SELECT id, name, {Q.epoch('created_at')} AS create_time FROM customers"
+
+BUILD_CART_SQL = f"""
+WITH v AS ({_VARIATION_LINES})
+SELECT variation_id AS product_variation_id, customer_id, quantity, created_at AS create_time,
+       {Q.epoch('delete_at')} AS delete_time
+FROM v
+"""
+
+CART_VARIATION_FANOUT_SUMMARY_SQL = """
+SELECT product_id, count(*) AS line_count, count(*) * count(*) AS fanout_rows,
+       CAST(count(*) * sum(quantity) AS BIGINT) AS fanout_quantity
+FROM carts WHERE product_id IN (SELECT id FROM products) GROUP BY product_id
+"""
+
+CART_LINES_WITH_PRODUCT_SQL = """
+SELECT c.id AS cart_id, c.product_id, c.customer_id, c.quantity, c.created_at, c.delete_at,
+       p.name AS product_name, p.price, p.sku
+FROM carts c JOIN products p ON p.id = c.product_id
+"""
+
+PRODUCT_PRICE_SKU_PARTS_SQL = f"""
+SELECT id, {Q.family_raw('sku')} AS family, {Q.variation_raw('sku')} AS variation,
+       {Q.units('price')} AS units, {Q.cents('price')} AS cents
+FROM products
+"""
+
+_KEYED_LINES = f"""
+{Q.LINES_CTE},
+k AS (SELECT l.*, p.price AS product_price, p.sku AS product_sku,
+             row_number() OVER (ORDER BY l.id) AS variation_id
+      FROM lines l JOIN products p ON p.id = l.product_id)
+"""
+
+KEYED_PRODUCT_VARIATION_SQL = f"""
+WITH {_KEYED_LINES}
+SELECT variation_id AS id, id AS cart_id, product_id, customer_id, {Q.units('product_price')} AS price,
+       {Q.cents('product_price')} AS decimal_part, {Q.variation_raw('product_sku')} AS sku,
+       {Q.ts('created_at')} AS create_time
+FROM k
+"""
+
+KEYED_CART_SQL = f"""
+WITH {_KEYED_LINES}
+SELECT id, variation_id AS product_variation_id, customer_id, quantity,
+       {Q.ts('created_at')} AS create_time, {Q.ts('delete_at')} AS delete_time
+FROM k
+"""
+
+KEYED_CUSTOMER_SQL = f"SELECT id, name, {Q.ts('created_at')} AS create_time FROM customers"
+
+KEYED_PRODUCT_SQL = f"""
+WITH {Q.LINES_CTE},
+t AS (SELECT l.*, {Q.ts('l.created_at')} AS t FROM lines l WHERE l.customer_id IN (SELECT id FROM customers)),
+first AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY t ASC NULLS LAST, id) = 1)
+SELECT p.id, f.customer_id, p.name, {Q.family_raw('p.sku')} AS sku, f.t AS create_time
+FROM first f JOIN products p ON p.id = f.product_id
+"""
+
+CART_TIME_EPOCHS_SQL = f"""
+SELECT id, {Q.epoch('created_at')} AS create_epoch, {Q.epoch('delete_at')} AS delete_epoch,
+       to_timestamp({Q.epoch('delete_at')})::TIMESTAMP AS delete_time
+FROM carts
+"""
+
+CART_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id NULLS FIRST, product_id NULLS FIRST, customer_id NULLS FIRST,
+            quantity NULLS FIRST, created_at NULLS FIRST, delete_at NULLS FIRST) AS INTEGER) AS position, *
+FROM carts
+ORDER BY id NULLS FIRST, product_id NULLS FIRST, customer_id NULLS FIRST, quantity NULLS FIRST,
+         created_at NULLS FIRST, delete_at NULLS FIRST
+LIMIT 20
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
+from cartlens.functions import sql_exprs as Q
 from cartlens.operators.dedup import consistent_rows
 
 SALES_COLUMNS = [
@@ -107,3 +108,27 @@ def baskets(sales: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(38,2)").alias("value"),
     )
+
+
+# Reference statement of the sales view in DuckDB SQL (tables as views named like them).
+SALES_LINES_SQL = f"""
+WITH {Q.LINES_CTE},
+sales AS (
+  SELECT l.id AS cart_id, l.customer_id, l.product_id,
+         {Q.family('p.sku')} AS family, {Q.variation('p.sku')} AS variation,
+         CAST(year({Q.ts('c.created_at')}) AS INTEGER) AS segment,
+         l.quantity, {Q.price('p.price')} AS price,
+         CAST(l.quantity * {Q.price('p.price')} AS DECIMAL(38,2)) AS revenue,
+         {Q.ts('l.created_at')} AS sold_at, CAST({Q.ts('l.created_at')} AS DATE) AS sold_on
+  FROM lines l JOIN customers c ON c.id = l.customer_id JOIN products p ON p.id = l.product_id
+  WHERE l.delete_at IS NULL AND l.quantity > 0 AND {Q.ts('l.created_at')} IS NOT NULL
+    AND {Q.price('p.price')} > 0
+)
+SELECT * FROM sales
+"""
+
+
+def with_sales(sql: str) -> str:
+    """A statement over the sales view: ``sql`` may select from ``sales``."""
+    body = SALES_LINES_SQL.strip().rsplit("SELECT * FROM sales", 1)[0]
+    return body + sql

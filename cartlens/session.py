@@ -2,8 +2,9 @@
 
 Times in the feeds carry no zone and are read as UTC, so each job pins the
 session zone. Iterative jobs cut their lineage with reliable checkpoints in the
-folder the cluster names in ``spark.checkpoint.dir``; jobs that write tables put
-them under ``spark.cartlens.output.dir`` or, failing that, the SQL warehouse.
+folder the cluster names in ``spark.checkpoint.dir``; jobs that write tables
+put them under ``spark.cartlens.output.dir`` or, failing that, the SQL
+warehouse.
 """
 
 from __future__ import annotations
@@ -23,15 +24,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; it must be configured."""
+    """The session's reliable checkpoint folder.
+
+    It is the one the cluster names in ``spark.checkpoint.dir``. Only when that
+    is unset does the job choose one itself: a folder under its output root,
+    which lies in the shared warehouse, never on a machine's local disk.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or output_root(spark) + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
