@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.plans.sales import with_sales
 from cartlens.session import checkpoint_dir
 
 
@@ -183,3 +184,13 @@ def family_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
         F.col("freq").cast("bigint").alias("baskets"),
         (F.col("freq") / F.lit(total)).cast("double").alias("support"),
     )
+
+
+# Reference statement in DuckDB SQL over the tables, for the pair counts above.
+
+CO_PURCHASED_PRODUCT_PAIRS_SQL = with_sales("""
+, bp AS (SELECT DISTINCT customer_id, sold_on, product_id FROM sales)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+FROM bp a JOIN bp b ON a.customer_id = b.customer_id AND a.sold_on = b.sold_on AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+""")

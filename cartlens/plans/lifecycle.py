@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
+from cartlens.functions import sql_exprs as Q
+from cartlens.plans.sales import with_sales
 
 
 def _as_of(df: DataFrame, col: Column, as_of) -> Column:
@@ -87,3 +89,37 @@ def late_lines(carts: DataFrame, max_late_seconds: int = 86400) -> DataFrame:
         .filter(F.col("lateness_seconds") > max_late_seconds)
         .select("id", "created_at", F.col("lateness_seconds").cast("bigint"))
     )
+
+
+# Reference statements in DuckDB SQL over the tables, for the queries above.
+
+CART_RETENTION_SPLIT_SQL = f"""
+WITH t AS (SELECT *, {Q.ts('created_at')} AS t FROM carts)
+SELECT id, product_id, customer_id, quantity, created_at, delete_at FROM t
+WHERE t IS NULL OR t >= (SELECT max(t) FROM t) - INTERVAL 730 DAY
+"""
+
+END_OF_LIFE_PRODUCTS_SQL = f"""
+WITH {Q.LINES_CTE},
+s AS (SELECT l.product_id, {Q.ts('l.created_at')} AS sold_at FROM lines l
+      WHERE l.delete_at IS NULL AND l.quantity > 0 AND {Q.ts('l.created_at')} IS NOT NULL
+        AND l.customer_id IN (SELECT id FROM customers) AND l.product_id IN (SELECT id FROM products)),
+last AS (SELECT product_id, max(sold_at) AS last_sale FROM s GROUP BY 1)
+SELECT p.id AS product_id, last.last_sale FROM products p LEFT JOIN last ON last.product_id = p.id
+WHERE last.last_sale IS NULL OR last.last_sale < (SELECT max(sold_at) FROM s) - INTERVAL 180 DAY
+"""
+
+DISCONTINUED_CUSTOMERS_SQL = with_sales("""
+, per AS (SELECT customer_id, max(sold_at) AS last_sale, sum(revenue) AS rev FROM sales GROUP BY 1)
+SELECT c.id AS customer_id, per.last_sale, CAST(coalesce(per.rev, 0) AS DECIMAL(38,2)) AS lifetime_revenue
+FROM customers c LEFT JOIN per ON per.customer_id = c.id
+WHERE per.last_sale IS NULL OR per.last_sale < (SELECT max(sold_at) FROM sales) - INTERVAL 365 DAY
+""")
+
+LATE_CART_LINES_SQL = f"""
+WITH l AS (SELECT DISTINCT id, {Q.ts('created_at')} AS created_at FROM carts WHERE {Q.ts('created_at')} IS NOT NULL),
+a AS (SELECT id, created_at,
+             max(created_at) OVER (ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead FROM l)
+SELECT id, created_at, CAST(epoch(ahead) - epoch(created_at) AS BIGINT) AS lateness_seconds FROM a
+WHERE epoch(ahead) - epoch(created_at) > 86400
+"""

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlens.functions import sql_exprs as Q
+
 FORMATS = ("parquet", "orc", "json", "csv")
 
 
@@ -92,3 +94,25 @@ def target_from_config(
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path).select([f.name for f in schema.fields])
+
+
+# Reference statements in DuckDB SQL for the bundled template and configuration.
+
+CART_LINE_REPORT_SQL = f"""
+SELECT c.id AS cart_id, c.product_id, p.name AS product_name, c.customer_id, u.name AS customer_name,
+       c.quantity, TRY_CAST(trim(p.price) AS DECIMAL(12,2)) AS list_price, {Q.ts('c.created_at')} AS created_at,
+       c.delete_at IS NOT NULL AS removed
+FROM carts c JOIN products p ON c.product_id = p.id LEFT JOIN customers u ON c.customer_id = u.id
+WHERE c.quantity > 0
+"""
+
+DAILY_FAMILY_SALES_SQL = f"""
+WITH l AS (
+  SELECT nullif(lower(split_part(trim(p.sku), '-', 1)), '') AS family,
+         CAST({Q.ts('c.created_at')} AS DATE) AS sale_day, c.quantity
+  FROM carts c JOIN products p ON c.product_id = p.id WHERE c.delete_at IS NULL AND c.quantity > 0
+)
+SELECT family, sale_day, CAST(year(sale_day) AS INTEGER) AS sale_year, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM l GROUP BY family, sale_day
+"""

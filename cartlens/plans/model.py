@@ -288,3 +288,5 @@ ORDER BY id NULLS FIRST, product_id NULLS FIRST, customer_id NULLS FIRST, quanti
          created_at NULLS FIRST, delete_at NULLS FIRST
 LIMIT 20
 """
+
+CUSTOMER_FEED_SQL = "SELECT id, name, created_at FROM customers"

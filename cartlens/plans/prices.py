@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
+from cartlens.functions import sql_exprs as Q
 
 
 def price_intervals(products: DataFrame, price_changes: DataFrame) -> DataFrame:
@@ -109,3 +110,61 @@ def price_change_impact(priced_sales: DataFrame, intervals: DataFrame, days: int
         F.col("buyers_before").cast("bigint"),
         F.col("buyers_after").cast("bigint"),
     )
+
+
+# Reference statements in DuckDB SQL over the tables, for the queries above.
+
+_INTERVALS = f"""
+iv0 AS (
+  SELECT id AS product_id, {Q.day('created_at')} AS valid_from, {Q.price('price')} AS price FROM products
+  UNION ALL
+  SELECT product_id, valid_from, max(price) FROM price_changes
+  WHERE price IS NOT NULL AND product_id IN (SELECT id FROM products) GROUP BY product_id, valid_from
+),
+iv AS (
+  SELECT product_id, valid_from,
+         lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS valid_to,
+         CAST(price AS DECIMAL(12,2)) AS price,
+         CAST(lag(price) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS DECIMAL(12,2)) AS old_price,
+         row_number() OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST) AS n
+  FROM iv0
+)
+"""
+
+PRICE_HISTORY_INTERVALS_SQL = f"WITH {_INTERVALS} SELECT product_id, valid_from, valid_to, price FROM iv"
+
+_PRICED_SALES = f"""
+{Q.LINES_CTE},
+{_INTERVALS},
+s AS (
+  SELECT l.id AS cart_id, l.product_id, l.customer_id, l.quantity,
+         {Q.ts('l.created_at')} AS sold_at, CAST({Q.ts('l.created_at')} AS DATE) AS sold_on
+  FROM lines l WHERE l.delete_at IS NULL AND l.quantity > 0 AND {Q.ts('l.created_at')} IS NOT NULL
+    AND l.customer_id IN (SELECT id FROM customers) AND l.product_id IN (SELECT id FROM products)
+),
+priced AS (
+  SELECT s.*, iv.price, CAST(s.quantity * iv.price AS DECIMAL(38,2)) AS revenue
+  FROM s LEFT JOIN iv ON iv.product_id = s.product_id
+   AND (iv.valid_from IS NULL OR iv.valid_from <= s.sold_on) AND (iv.valid_to IS NULL OR s.sold_on < iv.valid_to)
+)
+"""
+
+SALES_AT_EFFECTIVE_PRICE_SQL = f"""
+WITH {_PRICED_SALES}
+SELECT cart_id, product_id, sold_at, quantity, price, revenue FROM priced
+"""
+
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH {_PRICED_SALES},
+ch AS (SELECT product_id, valid_from, old_price, price AS new_price FROM iv WHERE n > 1)
+SELECT ch.product_id, ch.valid_from, ch.old_price, ch.new_price,
+  CAST(coalesce(sum(p.quantity) FILTER (WHERE p.sold_on < ch.valid_from), 0) AS BIGINT) AS units_before,
+  CAST(coalesce(sum(p.quantity) FILTER (WHERE p.sold_on >= ch.valid_from), 0) AS BIGINT) AS units_after,
+  CAST(coalesce(sum(p.revenue) FILTER (WHERE p.sold_on < ch.valid_from), 0) AS DECIMAL(38,2)) AS revenue_before,
+  CAST(coalesce(sum(p.revenue) FILTER (WHERE p.sold_on >= ch.valid_from), 0) AS DECIMAL(38,2)) AS revenue_after,
+  count(DISTINCT p.customer_id) FILTER (WHERE p.sold_on < ch.valid_from) AS buyers_before,
+  count(DISTINCT p.customer_id) FILTER (WHERE p.sold_on >= ch.valid_from) AS buyers_after
+FROM ch LEFT JOIN priced p ON p.product_id = ch.product_id
+  AND p.sold_on >= ch.valid_from - INTERVAL 180 DAY AND p.sold_on < ch.valid_from + INTERVAL 180 DAY
+GROUP BY ALL
+"""

@@ -27,8 +27,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     ``multiLine`` lets quoted fields hold line breaks; each file is then read
     by one task, so a feed should arrive as many moderately sized files.
     """
+    # An unquoted empty field reads as NULL and a quoted "" as the empty
+    # string only while no field text equals the NULL marker, so the marker is
+    # set to a character that never occurs in the feeds.
     return (
         spark.read.options(**DIALECT)
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .schema(schema)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
+from cartlens.functions import sql_exprs as Q
 from cartlens.sources.feeds import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -187,3 +188,43 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return events.groupBy("movie_id", decade.alias("decade")).agg(
         F.count(F.lit(1)).alias("ratings")
     )
+
+
+# Reference statements in DuckDB SQL over the whole feeds: what each stream holds
+# once everything has arrived.
+
+STREAM_CART_INGEST_SQL = "SELECT DISTINCT * FROM carts"
+
+STREAM_HOURLY_SALES_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM carts),
+s AS (SELECT l.quantity, {Q.price('p.price')} AS price, {Q.ts('l.created_at')} AS sold_at
+      FROM l JOIN products p ON p.id = l.product_id
+      WHERE l.delete_at IS NULL AND l.quantity > 0 AND {Q.ts('l.created_at')} IS NOT NULL
+        AND l.customer_id IN (SELECT id FROM customers) AND {Q.price('p.price')} > 0)
+SELECT date_trunc('hour', sold_at) AS window_start, count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) AS revenue
+FROM s GROUP BY 1
+"""
+
+STREAM_CART_SESSIONS_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM carts),
+t AS (SELECT customer_id, quantity, {Q.ts('created_at')} AS t FROM l
+      WHERE customer_id IS NOT NULL AND {Q.ts('created_at')} IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY customer_id ORDER BY t) <= INTERVAL 30 MINUTE
+                     THEN 0 ELSE 1 END AS starts FROM t),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT customer_id, min(t) AS session_start, max(t) AS session_end, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM n GROUP BY customer_id, session
+"""
+
+STREAM_OPEN_CART_CONTENTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM carts)
+SELECT customer_id, count(*) AS open_lines, CAST(sum(quantity) AS BIGINT) AS open_units
+FROM l WHERE customer_id IS NOT NULL AND delete_at IS NULL AND quantity > 0 GROUP BY 1
+"""
+
+STREAM_MOVIE_RATING_COUNTS_SQL = """
+SELECT movie_id, CAST(floor(year(rated_at) / 10) * 10 AS INTEGER) AS decade, count(*) AS ratings
+FROM (SELECT DISTINCT * FROM ratings WHERE rating IS NOT NULL) GROUP BY 1, 2
+"""
