@@ -305,7 +305,7 @@ def csv_table_export(spark: SparkSession, base: str) -> DataFrame:
 def conform_products(spark: SparkSession, base: str) -> DataFrame:
     """Product rows cast to declared types; rejected rows go to the quarantine."""
     products = read_feed(spark, base, "products")
-    Q.rejected(products, Q.PRODUCT_CHECKS, "products").write.mode("overwrite").parquet(
+    Q.rejected(products, Q.product_checks(), "products").write.mode("overwrite").parquet(
         _out(spark, "quarantine/products")
     )
     return Q.conform_products(products)
@@ -314,7 +314,7 @@ def conform_products(spark: SparkSession, base: str) -> DataFrame:
 def conform_customers(spark: SparkSession, base: str) -> DataFrame:
     """Customer rows cast to declared types; rejected rows go to the quarantine."""
     customers = read_feed(spark, base, "customers")
-    Q.rejected(customers, Q.CUSTOMER_CHECKS, "customers").write.mode("overwrite").parquet(
+    Q.rejected(customers, Q.customer_checks(), "customers").write.mode("overwrite").parquet(
         _out(spark, "quarantine/customers")
     )
     return Q.conform_customers(customers)
@@ -323,7 +323,7 @@ def conform_customers(spark: SparkSession, base: str) -> DataFrame:
 def conform_carts(spark: SparkSession, base: str) -> DataFrame:
     """Cart rows cast to declared types; rejected rows go to the quarantine."""
     carts = read_feed(spark, base, "carts")
-    Q.rejected(carts, Q.CART_CHECKS, "carts").write.mode("overwrite").parquet(
+    Q.rejected(carts, Q.cart_checks(), "carts").write.mode("overwrite").parquet(
         _out(spark, "quarantine/carts")
     )
     return Q.conform_carts(carts)

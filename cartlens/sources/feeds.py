@@ -10,34 +10,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from cartlens.session import use_utc
 
+_TYPES = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "STRING": StringType(),
+    "DATE": DateType(),
+    "TIMESTAMP": TimestampType(),
+    "DOUBLE": DoubleType(),
+    "BINARY": BinaryType(),
+    "DECIMAL(12,2)": DecimalType(12, 2),
+}
+
+
+def _schema(spec: str) -> StructType:
+    """A StructType from ``"name TYPE, ..."`` without a running session."""
+    fields = []
+    for part in spec.split(", "):
+        name, kind = part.split(" ", 1)
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
+
+
 SCHEMAS: dict[str, StructType] = {
-    "products": StructType.fromDDL(
-        "id BIGINT, name STRING, price STRING, sku STRING, created_at STRING"
-    ),
-    "customers": StructType.fromDDL("id BIGINT, name STRING, created_at STRING"),
-    "carts": StructType.fromDDL(
+    "products": _schema("id BIGINT, name STRING, price STRING, sku STRING, created_at STRING"),
+    "customers": _schema("id BIGINT, name STRING, created_at STRING"),
+    "carts": _schema(
         "id BIGINT, product_id BIGINT, customer_id BIGINT, quantity INT, "
         "created_at STRING, delete_at STRING"
     ),
-    "price_changes": StructType.fromDDL(
-        "product_id BIGINT, valid_from DATE, price DECIMAL(12,2)"
-    ),
-    "customer_updates": StructType.fromDDL(
+    "price_changes": _schema("product_id BIGINT, valid_from DATE, price DECIMAL(12,2)"),
+    "customer_updates": _schema(
         "change_id BIGINT, id BIGINT, op STRING, name STRING, created_at STRING, "
         "changed_at TIMESTAMP"
     ),
-    "movies": StructType.fromDDL("movie_id BIGINT, title STRING, genres STRING"),
-    "ratings": StructType.fromDDL(
-        "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"
-    ),
-    "archive_files": StructType.fromDDL(
+    "movies": _schema("movie_id BIGINT, title STRING, genres STRING"),
+    "ratings": _schema("user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP"),
+    "archive_files": _schema(
         "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
     ),
-    "downloads": StructType.fromDDL("link_id BIGINT, url STRING, requested_at TIMESTAMP"),
+    "downloads": _schema("link_id BIGINT, url STRING, requested_at TIMESTAMP"),
 }
 
 CART_COLUMNS = [f.name for f in SCHEMAS["carts"].fields]

@@ -16,7 +16,11 @@ TABLES = [
 
 
 def data_dir(scale: str) -> str:
-    """Folder of the test tables at ``scale`` (e.g. 'sf0.01'), from TEST_DATA_DIR."""
+    """Folder of the test tables at ``scale`` (e.g. 'sf0.01' or 'odd'), under TEST_DATA_DIR.
+
+    The odd copy of the tables (NULLs, repeated rows and keys) lies beside the
+    scale folders.
+    """
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
