@@ -37,6 +37,8 @@ def with_range(df: DataFrame, col: str, ranges: int | None = None, out: str = "_
     if ranges is None:
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splits = range_splits(df, col, ranges)
+    if len(splits) < 3:
+        return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.lit(0)))
     bucketizer = Bucketizer(
         splits=splits, inputCol="_range_value", outputCol=out, handleInvalid="keep"
     )

@@ -375,17 +375,24 @@ def product_engagement_extremes(sales: DataFrame, products: DataFrame, n: int =
     return high.select(cols).unionByName(low.select(cols))
 
 
-def approx_distinct_buyers_per_product(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per product."""
+def approx_distinct_buyers_per_product(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per product from a DataSketches HLL sketch.
+
+    The sketch is exact while a product has few buyers and has a relative
+    standard error of about 0.8% at ``lg_k`` = 14 beyond that; sketches are
+    mergeable, so daily sketches can be kept and combined over any period.
+    """
+    sketch = F.hll_sketch_agg("customer_id", lg_k)
     return sales.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("buyers_estimate")
     )
 
 
-def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per month, with the exact sale count."""
+def approx_monthly_active_customers(sales: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct buyers per month (HLL sketch), with the exact sale count."""
+    sketch = F.hll_sketch_agg("customer_id", lg_k)
     return sales.groupBy(F.trunc("sold_on", "month").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_estimate"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("active_estimate"),
         F.count(F.lit(1)).alias("sales"),
     )
 
