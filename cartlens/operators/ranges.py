@@ -26,16 +26,25 @@ def range_splits(df: DataFrame, col: str, ranges: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
+ROWS_PER_RANGE = 5_000_000
+
+
+def default_ranges(df: DataFrame) -> int:
+    """Enough ranges for every task, and no range much above ``ROWS_PER_RANGE`` rows."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, -(-df.count() // ROWS_PER_RANGE))
+
+
 def with_range(df: DataFrame, col: str, ranges: int | None = None, out: str = "_range") -> DataFrame:
     """Add ``out``: the index of the range holding ``col``, -1 for NULL.
 
     Ranges follow the order of ``col``: every value in range i is below every
-    value in range i + 1. ``ranges`` defaults to the session's shuffle
-    partitions. Rows sharing one value of ``col`` always share a range, so the
-    column should be close to unique.
+    value in range i + 1. ``ranges`` defaults to :func:`default_ranges`. Rows
+    sharing one value of ``col`` always share a range, so the column should be
+    close to unique.
     """
     if ranges is None:
-        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = default_ranges(df)
     splits = range_splits(df, col, ranges)
     if len(splits) < 3:
         return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.lit(0)))

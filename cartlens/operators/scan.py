@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.ranges import with_range
+from cartlens.session import checkpoint_dir
 
 
 def running_max_before(
@@ -16,8 +17,11 @@ def running_max_before(
     ``order_col`` is an integer. Rows are cut into ranges of it; each range
     takes the maximum of all earlier ranges from a prefix over one row per
     range, and the running maximum of its own earlier rows from a range frame.
+    The input is checkpointed first, so the bound and summary passes do not
+    recompute its lineage.
     """
-    ranged = with_range(df, order_col, ranges)
+    checkpoint_dir(df.sparkSession)
+    ranged = with_range(df.checkpoint(), order_col, ranges)
     per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before"))
