@@ -510,14 +510,14 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_cart_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the cart feed as a stream, each distinct row once."""
     out, ckpt = _stream_folders(spark, "stream_cart_ingest")
-    S.ingest_distinct(S.read_feed_stream(spark, base, "carts", pattern="carts.parquet"), out, ckpt)
+    S.ingest_distinct(S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts"), out, ckpt)
     return spark.read.schema(SCHEMAS["carts"]).parquet(out)
 
 
 def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
     """Hourly sales totals maintained from the cart stream."""
     out, ckpt = _stream_folders(spark, "stream_hourly_sales")
-    lines = S.read_feed_stream(spark, base, "carts", pattern="carts.parquet")
+    lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     result = S.hourly_sales(lines, read_feed(spark, base, "products"), read_feed(spark, base, "customers"))
     S.run_complete(result, out, ckpt)
     return spark.read.parquet(out)
@@ -526,7 +526,7 @@ def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
 def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Shopping sessions per customer maintained from the cart stream."""
     out, ckpt = _stream_folders(spark, "stream_cart_sessions")
-    lines = S.read_feed_stream(spark, base, "carts", pattern="carts.parquet")
+    lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     S.run_complete(S.cart_sessions(lines), out, ckpt)
     return spark.read.parquet(out)
 
@@ -534,7 +534,7 @@ def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
 def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
     """Open cart lines and units per customer maintained from the cart stream."""
     out, ckpt = _stream_folders(spark, "stream_open_cart_contents")
-    lines = S.read_feed_stream(spark, base, "carts", pattern="carts.parquet")
+    lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     S.run_complete(S.open_cart_contents(lines), out, ckpt)
     return spark.read.parquet(out)
 
@@ -542,7 +542,7 @@ def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
 def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
     """The customer table kept current from the change stream."""
     out, ckpt = _stream_folders(spark, "stream_customer_changes")
-    changes = S.read_feed_stream(spark, base, "customer_updates", pattern="customer_updates.parquet")
+    changes = S.read_feed_stream(spark, S.feed_source(base, "customer_updates"), "customer_updates")
     S.apply_customer_changes(read_feed(spark, base, "customers"), changes, out, ckpt)
     return spark.read.parquet(out)
 
@@ -550,7 +550,7 @@ def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
 def stream_movie_rating_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rating counts per movie and decade maintained from the rating stream."""
     out, ckpt = _stream_folders(spark, "stream_movie_rating_counts")
-    ratings = S.read_feed_stream(spark, base, "ratings", pattern="ratings.parquet")
+    ratings = S.read_feed_stream(spark, S.feed_source(base, "ratings"), "ratings")
     S.run_complete(S.rating_counts(ratings), out, ckpt)
     return spark.read.parquet(out)
 
@@ -567,7 +567,7 @@ def copurchase_components(spark: SparkSession, base: str) -> DataFrame:
     """Clusters of products connected through shared baskets."""
     checkpoint_dir(spark)
     items = G.basket_products(_sales(spark, base)).checkpoint()
-    cc = G.connected_components(G.vertices(items), G.edges(items))
+    cc = G.connected_components(G.vertices(items), G.star_edges(items))
     return cc.select(F.col("v").alias("product_id"), "component_id")
 
 
@@ -649,3 +649,19 @@ def config_target_load(spark: SparkSession, base: str) -> DataFrame:
     config = MP.load_config(CONFIG_DIR / "daily_family_sales.json")
     sources = {"products": products, "customers": customers, "carts": carts}
     return MP.target_from_config(sources, config, _out(spark, "configured"))
+
+
+# --- Further analyses ----------------------------------------------------------------------
+
+
+def hot_key_report(spark: SparkSession, base: str) -> DataFrame:
+    """The products and customers with the largest shares of cart lines."""
+    return A.hot_keys(read_feed(spark, base, "carts"))
+
+
+def buyers_from_daily_sketches(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct buyers per product from stored daily sketches, merged over the history."""
+    path = _out(spark, "buyer_sketches")
+    sketches = A.daily_buyer_sketches(_sales(spark, base)).withColumn("month", F.trunc("sold_on", "month"))
+    sketches.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    return A.buyers_from_sketches(spark.read.parquet(path))

@@ -571,3 +571,48 @@ SELECT family, count(*) AS products, count(DISTINCT variation) AS variations,
        max(CASE WHEN price > 0 THEN price END) AS max_price, min(created) AS first_created
 FROM p WHERE family IS NOT NULL GROUP BY family
 """
+
+
+def hot_keys(carts: DataFrame, n: int = 10) -> DataFrame:
+    """The products and customers holding the largest shares of cart lines.
+
+    Sizes the skew that joins and aggregations by these keys must absorb:
+    per key, its lines and their share of all lines (NULL keys included).
+    """
+    total = carts.select(F.count(F.lit(1))).scalar()
+    parts = []
+    for kind, col in (("product", "product_id"), ("customer", "customer_id")):
+        counts = carts.groupBy(F.col(col).alias("key")).agg(F.count(F.lit(1)).alias("lines"))
+        top = _ranked_top(counts, [F.col("lines").desc(), F.col("key").asc_nulls_first()], n)
+        parts.append(top.withColumn("key_type", F.lit(kind)))
+    out = parts[0].unionByName(parts[1])
+    return out.select(
+        "key_type",
+        F.col("rank").cast("int"),
+        "key",
+        "lines",
+        (F.col("lines") / total).cast("double").alias("share"),
+    )
+
+
+def daily_buyer_sketches(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of buyers per product and day, for storing."""
+    return sales.groupBy("product_id", "sold_on").agg(
+        F.hll_sketch_agg("customer_id", lg_k).alias("buyers_sketch")
+    )
+
+
+def buyers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Distinct buyers per product over all stored days, by merging daily sketches."""
+    return sketches.groupBy("product_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch", True)).cast("double").alias("buyers_estimate")
+    )
+
+HOT_KEY_REPORT_SQL = """
+WITH p AS (SELECT 'product' AS key_type, product_id AS key, count(*) AS lines FROM carts GROUP BY 2),
+c AS (SELECT 'customer' AS key_type, customer_id AS key, count(*) AS lines FROM carts GROUP BY 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY key_type ORDER BY lines DESC, key NULLS FIRST) AS rank
+      FROM (SELECT * FROM p UNION ALL SELECT * FROM c))
+SELECT key_type, CAST(rank AS INTEGER) AS rank, key, lines, CAST(lines AS DOUBLE) / (SELECT count(*) FROM carts) AS share
+FROM r WHERE rank <= 10
+"""

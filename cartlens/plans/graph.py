@@ -10,7 +10,8 @@ products that share a basket (one customer's sales on one day).
   splits an oversized basket partition across tasks.
 * Components use the alternating large-star / small-star rounds of Kiveris et
   al. (2014), which converge in O(log^2 n) rounds on any graph, instead of
-  label propagation, whose round count grows with the graph's diameter.
+  label propagation, whose round count grows with the graph's diameter. They
+  start from one star per basket rather than all of its pairs.
 * PageRank is the power iteration on DataFrames. Vertices without edges all
   hold the same rank, so their total mass has a closed form and only vertices
   with edges take part in the iteration.
@@ -60,6 +61,23 @@ def edges(basket_items: DataFrame) -> DataFrame:
     )
 
 
+def star_edges(basket_items: DataFrame) -> DataFrame:
+    """Edges joining each basket's products to the basket's smallest product.
+
+    A basket connects all its products, and a star connects them just as well
+    as every pair does, with one edge per product instead of k(k-1)/2. This
+    keeps the component search linear in the basket contents, even for a
+    basket holding a large share of all lines.
+    """
+    hub = basket_items.groupBy("customer_id", "sold_on").agg(F.min("product_id").alias("dst"))
+    return (
+        basket_items.join(hub, ["customer_id", "sold_on"])
+        .filter(F.col("product_id") != F.col("dst"))
+        .select(F.col("dst").alias("src"), F.col("product_id").alias("dst"))
+        .distinct()
+    )
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     m = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
@@ -194,3 +212,4 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
 FROM bp a JOIN bp b ON a.customer_id = b.customer_id AND a.sold_on = b.sold_on AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """)
+

@@ -113,15 +113,11 @@ def popular_unseen(train: DataFrame, movies: DataFrame, n: int = 10) -> DataFram
     so each user is joined to exactly that many ranks.
     """
     counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
-    ranked = (
-        movies.select("movie_id")
-        .join(counts, "movie_id", "left")
-        .select(
-            "movie_id",
-            F.row_number()
-            .over(Window.orderBy(F.coalesce("ratings", F.lit(0)).desc(), F.col("movie_id").asc()))
-            .alias("pop_rank"),
-        )
+    scored = movies.select("movie_id").join(counts, "movie_id", "left").select(
+        "movie_id", (-F.coalesce("ratings", F.lit(0))).alias("neg_ratings")
+    )
+    ranked = sequential_ids(scored, ["neg_ratings", "movie_id"], id_col="pop_rank").select(
+        "movie_id", "pop_rank"
     )
     seen = train.select("user_id", "movie_id").distinct()
     need = seen.groupBy("user_id").agg((F.count(F.lit(1)) + n).alias("need"))

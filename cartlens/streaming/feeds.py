@@ -40,15 +40,21 @@ def prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(PROVIDER_CONF, ROCKSDB)
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1, pattern: str = "*.parquet"
-) -> DataFrame:
-    """Stream the Parquet files of ``feed`` arriving in ``folder``."""
+def feed_source(base: str, feed: str) -> str:
+    """Stream source of ``feed`` under a folder of feeds, whether it is one file or a folder.
+
+    The braces make it a glob, which the file stream source resolves to the
+    file or to the files inside the folder.
+    """
+    return f"{base.rstrip('/')}/{{{feed}.parquet}}"
+
+
+def read_feed_stream(spark: SparkSession, source: str, feed: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the Parquet files of ``feed`` arriving at ``source`` (a folder or a glob)."""
     return (
         spark.readStream.schema(SCHEMAS[feed])
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
+        .parquet(source)
     )
 
 

@@ -14,9 +14,10 @@ def test_approx_distinct_buyers(spark):
     sales = jobs._sales(spark, folder)
     per = sales.groupBy("product_id").agg(F.count_distinct("customer_id").alias("n"))
     exact = {r.product_id: r.n for r in per.collect()}
-    got = {r.product_id: r.buyers_estimate for r in jobs.approx_distinct_buyers_per_product(spark, folder).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[p] - exact[p]) <= 0.05 * exact[p] for p in exact)
+    for query in (jobs.approx_distinct_buyers_per_product, jobs.buyers_from_daily_sketches):
+        got = {r.product_id: r.buyers_estimate for r in query(spark, folder).collect()}
+        assert set(got) == set(exact)
+        assert all(abs(got[p] - exact[p]) <= 0.05 * exact[p] for p in exact)
 
 
 def test_approx_monthly_active(spark):
