@@ -600,7 +600,7 @@ def movie_rating_model(spark: SparkSession, base: str) -> DataFrame:
 def movie_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Ten unseen movies for every user with ratings before the cutoff."""
     train, _ = ML.rating_split(read_feed(spark, base, "ratings"), RATING_CUTOFF)
-    return ML.popular_unseen(train, read_feed(spark, base, "movies"))
+    return ML.recommend(train, read_feed(spark, base, "movies"))
 
 
 def customer_churn_model(spark: SparkSession, base: str) -> DataFrame:

@@ -6,9 +6,10 @@ beyond fitted coefficients.
 
 * Ratings: a regularised baseline (global mean plus movie and user offsets,
   Koren 2008) with a low-rank ALS model of what the offsets leave over.
-* Recommendations: each user's unseen movies ranked by training popularity.
-  The candidates of a user are the ``n + seen`` most popular movies, found by
-  an equi-join on popularity rank, so no user is paired with every movie.
+* Recommendations: each user's most popular unseen movies, re-ranked by an
+  implicit-feedback ALS model of the user's taste. The candidates of a user
+  are the ``k + seen`` most popular movies, found by an equi-join on
+  popularity rank, so no user is paired with every movie.
 * Churn: logistic regression on recency, frequency and value features, trained
   on the year before the cutoff and its known outcome.
 * Demand: per family, the forecast rule (recent means of several lengths or
@@ -131,6 +132,50 @@ def popular_unseen(train: DataFrame, movies: DataFrame, n: int = 10) -> DataFram
     )
 
 
+def recommend(
+    train: DataFrame,
+    movies: DataFrame,
+    n: int = 10,
+    candidates: int = 60,
+    rank: int = 8,
+    alpha: float = 10.0,
+    popularity_weight: float = 0.05,
+    seed: int = 7,
+) -> DataFrame:
+    """``n`` unseen movies per user: popular candidates re-ranked by the user's taste.
+
+    Each user's ``candidates`` most-rated unseen movies (see
+    :func:`popular_unseen`) are scored by an implicit-feedback ALS model of
+    who rated what (Hu, Koren and Volinsky 2008), less a small penalty per
+    popularity rank, so taste reorders the list without discarding popularity.
+    """
+    users = dense_index(train.select("user_id").distinct(), "user_id", "u")
+    items = dense_index(train.select("movie_id").distinct(), "movie_id", "i")
+    als = ALS(
+        userCol="u", itemCol="i", ratingCol="rating", implicitPrefs=True, alpha=alpha,
+        rank=rank, regParam=0.1, maxIter=10, seed=seed,
+    )
+    model = als.fit(train.join(users, "user_id").join(items, "movie_id"))
+    user_f = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
+    item_f = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("vf"))
+    pool = popular_unseen(train, movies, n=candidates).withColumnRenamed("rank", "pop_rank")
+    scored = (
+        pool.join(users, "user_id")
+        .join(items, "movie_id", "left")
+        .join(user_f, "u")
+        .join(item_f, "i", "left")
+    )
+    taste = F.aggregate(F.zip_with("uf", "vf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    score = F.coalesce(taste, F.lit(0.0)) - F.lit(popularity_weight) * F.col("pop_rank")
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("pop_rank").asc())
+    return (
+        scored.withColumn("score", score)
+        .withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= n)
+        .select("user_id", F.col("rank").cast("int"), "movie_id")
+    )
+
+
 CHURN_FEATURES = ["recency_days", "baskets_90", "baskets_365", "baskets_all", "log_value", "tenure_days"]
 
 
