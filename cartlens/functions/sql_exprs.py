@@ -1,4 +1,4 @@
-"""DuckDB spellings of the column functions, for the queries' reference SQL.
+"""DuckDB spellings of the column functions, for the queries' SQL statements.
 
 Each query that can be stated in plain SQL carries that statement beside its
 code; the tests run it in DuckDB over the same tables and compare. These

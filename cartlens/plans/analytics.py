@@ -413,7 +413,7 @@ def approx_basket_value_quantiles(sales: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-# Reference statements in DuckDB SQL over the tables, for the queries above.
+# Equivalent statements in DuckDB SQL over the tables, for the queries above.
 
 TOP_PRODUCTS_BY_REVENUE_SQL = with_sales("""
 , per_product AS (SELECT product_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,

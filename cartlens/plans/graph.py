@@ -204,7 +204,7 @@ def family_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     )
 
 
-# Reference statement in DuckDB SQL over the tables, for the pair counts above.
+# Equivalent statement in DuckDB SQL over the tables, for the pair counts above.
 
 CO_PURCHASED_PRODUCT_PAIRS_SQL = with_sales("""
 , bp AS (SELECT DISTINCT customer_id, sold_on, product_id FROM sales)

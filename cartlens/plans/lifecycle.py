@@ -91,7 +91,7 @@ def late_lines(carts: DataFrame, max_late_seconds: int = 86400) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL over the tables, for the queries above.
+# Equivalent statements in DuckDB SQL over the tables, for the queries above.
 
 CART_RETENTION_SPLIT_SQL = f"""
 WITH t AS (SELECT *, {Q.ts('created_at')} AS t FROM carts)

@@ -96,7 +96,7 @@ def target_from_config(
     return reader.load(path).select([f.name for f in schema.fields])
 
 
-# Reference statements in DuckDB SQL for the bundled template and configuration.
+# Equivalent statements in DuckDB SQL for the bundled template and configuration.
 
 CART_LINE_REPORT_SQL = f"""
 SELECT c.id AS cart_id, c.product_id, p.name AS product_name, c.customer_id, u.name AS customer_name,

@@ -2,7 +2,7 @@
 
 Two families of tables are built from the product, customer and cart feeds.
 
-* The *load targets* (``build_*``) keep the grain of the original nightly job:
+* The *load targets* (``build_*``) keep the grain of the nightly load job:
   one row per delivered cart line, repeats included. Their variation ids are
   gap-free and reproducible (ordered by the full cart row), and each cart row
   points at its own variation row rather than at every row of its product.
@@ -192,7 +192,7 @@ def keyed_product(products: DataFrame, customers: DataFrame, carts: DataFrame) -
     )
 
 
-# Reference statements in DuckDB SQL over the tables, for the queries above.
+# Equivalent statements in DuckDB SQL over the tables, for the queries above.
 
 BUILD_PRODUCT_SQL = f"""
 SELECT p.id, c.customer_id, p.name, {Q.family_raw('p.sku')} AS sku, {Q.epoch('c.created_at')} AS create_time

@@ -112,7 +112,7 @@ def price_change_impact(priced_sales: DataFrame, intervals: DataFrame, days: int
     )
 
 
-# Reference statements in DuckDB SQL over the tables, for the queries above.
+# Equivalent statements in DuckDB SQL over the tables, for the queries above.
 
 _INTERVALS = f"""
 iv0 AS (

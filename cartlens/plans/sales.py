@@ -110,7 +110,7 @@ def baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement of the sales view in DuckDB SQL (tables as views named like them).
+# The sales view as a DuckDB SQL statement (tables as views named like them).
 SALES_LINES_SQL = f"""
 WITH {Q.LINES_CTE},
 sales AS (

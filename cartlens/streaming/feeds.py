@@ -196,7 +196,7 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL over the whole feeds: what each stream holds
+# Equivalent statements in DuckDB SQL over the whole feeds: what each stream holds
 # once everything has arrived.
 
 STREAM_CART_INGEST_SQL = "SELECT DISTINCT * FROM carts"

@@ -74,3 +74,29 @@ def test_demand_forecast_beats_carrying_the_last_month(spark, folder):
     err = (m.actual_units - m.forecast_units).abs().sum()
     naive = (m.actual_units - m.sep).abs().sum()
     assert err <= 1.25 * naive
+
+
+def test_churn_model_on_made_up_sales(spark):
+    # Made-up sales: steady buyers keep buying after the cutoff, fading buyers stop.
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    cart = 1
+    for cust in range(1, 201):
+        fading = cust % 3 == 0
+        start = dt.date(2021, 1, 1)
+        last = dt.date(2023, 3, 1) if fading and cust % 2 else (dt.date(2022, 6, 1) if fading else dt.date(2024, 12, 1))
+        day = start
+        while day < last:
+            rows.append((cart, cust, 1, dt.datetime.combine(day, dt.time(12)), day, 100))
+            cart += 1
+            day += dt.timedelta(days=rng.randint(10, 60))
+    sales = spark.createDataFrame(rows, "cart_id long, customer_id long, quantity int, sold_at timestamp, sold_on date, revenue int")
+    sales = sales.withColumn("revenue", sales.revenue.cast("decimal(38,2)"))
+    out = ML.churn_scores(sales, jobs.CHURN_CUTOFF, jobs.CHURN_TRAIN_CUTOFF).toPandas()
+    feats = ML.churn_features(sales, jobs.CHURN_CUTOFF).toPandas()
+    m = out.merge(feats, on="customer_id")
+    assert m.churned.nunique() == 2
+    assert _auc(m.churned, m.churn_probability) >= _auc(m.churned, m.recency_days) - 0.02
