@@ -69,3 +69,20 @@ def test_incremental_load_survives_a_stop(spark, tmp_path):
     # A second split of the same feed loads the same table.
     other = P.incremental_cart_load(spark, str(tmp_path / "other"), P.id_range_batches(carts, 2))
     frames.assert_same(other, con, P.CART_INCREMENTAL_LOAD_SQL)
+
+
+def test_warehouse_load_refuses_repeated_keys_and_writes_nothing(spark, tmp_path):
+    import os
+
+    import pytest
+
+    folder = frames.data_dir("sf0.001")
+    products = read_feed(spark, folder, "products")
+    customers = read_feed(spark, folder, "customers")
+    carts = read_feed(spark, folder, "carts")
+    root = str(tmp_path / "warehouse")
+    with pytest.raises(ValueError):
+        P.keyed_warehouse_load(products, customers.unionByName(customers.limit(1)), carts, root)
+    assert not os.path.exists(root)
+    counts = {r.table_name: r.row_count for r in P.keyed_warehouse_load(products, customers, carts, root).collect()}
+    assert counts["customer"] == customers.count()
