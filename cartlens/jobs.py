@@ -387,13 +387,31 @@ def customer_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
     return W.read_published(spark, root, "customer")
 
 
-def customer_scd2_history(spark: SparkSession, base: str) -> DataFrame:
-    """Every version of every customer, with validity times, stored as a history table."""
+def customer_scd2_history(spark: SparkSession, base: str, batches: int = 3) -> DataFrame:
+    """Every version of every customer, kept as a history table updated batch by batch.
+
+    The loaded customers form the first version; the change feed is applied in
+    ``batches`` slices of change id, each adding versions and closing earlier
+    ones, and each result is published as a new version of the table.
+    """
     customers = read_feed(spark, base, "customers")
     updates = read_feed(spark, base, "customer_updates")
-    path = _out(spark, "customer_history")
-    CU.scd2_history(customers, updates).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = _out(spark, "customer_history")
+    history = CU.scd2_history(customers, updates.limit(0))
+    bounds = updates.agg(F.min("change_id").alias("lo"), F.max("change_id").alias("hi")).first()
+    slices = []
+    if bounds["lo"] is not None:
+        lo, hi = int(bounds["lo"]), int(bounds["hi"])
+        width = (hi - lo) // batches + 1
+        slices = [(lo + i * width, lo + (i + 1) * width) for i in range(batches)]
+    for a, b in slices or [(0, 0)]:
+        batch = updates.filter((F.col("change_id") >= a) & (F.col("change_id") < b))
+        version = W.new_version()
+        path = W.version_path(root, version, "history")
+        CU.scd2_merge(history, batch).write.mode("overwrite").parquet(path)
+        history = spark.read.parquet(path)
+        W.commit_version(spark, root, version, {"history": history.count()})
+    return W.read_published(spark, root, "history")
 
 
 def customer_snapshot_as_of(spark: SparkSession, base: str, as_of: str = "2024-11-01 00:00:00") -> DataFrame:
