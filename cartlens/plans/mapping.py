@@ -116,3 +116,8 @@ SELECT family, sale_day, CAST(year(sale_day) AS INTEGER) AS sale_year, count(*)
        CAST(sum(quantity) AS BIGINT) AS units
 FROM l GROUP BY family, sale_day
 """
+
+
+def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Select, rename, derive and order columns: target name to Spark SQL expression."""
+    return df.select([F.expr(expr).alias(name) for name, expr in mapping.items()])

@@ -290,3 +290,22 @@ LIMIT 20
 """
 
 CUSTOMER_FEED_SQL = "SELECT id, name, created_at FROM customers"
+
+
+def pair_lines_with_variations(carts: DataFrame, variations: DataFrame) -> DataFrame:
+    """Every cart row with every variation row of its product, joined on product id alone.
+
+    This is the nightly load's historical cart pairing: a product with n cart
+    rows yields n * n rows and n times its quantity. Use it only to reproduce
+    that table; :func:`build_cart` points each row at its own variation and
+    :func:`cart_variation_fanout_summary` sizes the pairing without building it.
+    """
+    v = variations.select("product_id", F.col("id").alias("product_variation_id"))
+    joined = carts.join(v, "product_id")
+    return joined.select(
+        "product_variation_id",
+        "customer_id",
+        "quantity",
+        F.col("created_at").alias("create_time"),
+        C.epoch_seconds("delete_at").alias("delete_time"),
+    )

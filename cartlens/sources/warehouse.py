@@ -113,3 +113,48 @@ def published_counts(spark: SparkSession, root: str, version: str | None = None)
     v = version or latest_version(spark, root)
     log = spark.read.parquet(f"{root.rstrip('/')}/commits")
     return log.filter(F.col("version") == v).select("table_name", "row_count")
+
+
+def upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``target`` with rows matching ``changes`` on ``keys`` replaced and new keys added.
+
+    Duplicate keys within ``changes`` are an error: which copy should win would
+    be undefined. The result is a new DataFrame; write it to a new location (or
+    a new version) rather than over the table it was read from.
+    """
+    repeated = changes.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
+    if repeated:
+        raise ValueError(f"changes repeat a key {keys}")
+    kept = target.join(changes.select(*keys), keys, "left_anti")
+    return kept.unionByName(changes.select(*target.columns))
+
+
+# Declared warehouse tables: name, columns and the column that partitions them by time.
+WAREHOUSE_TABLES = {
+    "product": (
+        "id BIGINT, customer_id BIGINT, name STRING, sku STRING, create_time TIMESTAMP, year INT",
+        "year",
+    ),
+    "product_variation": (
+        "id BIGINT, cart_id BIGINT, product_id BIGINT, customer_id BIGINT, price INT, decimal_part INT, "
+        "sku STRING, create_time TIMESTAMP, year INT",
+        "year",
+    ),
+    "customer": ("id BIGINT, name STRING, create_time TIMESTAMP, year INT", "year"),
+    "cart": (
+        "id BIGINT, product_variation_id BIGINT, customer_id BIGINT, quantity INT, "
+        "create_time TIMESTAMP, delete_time TIMESTAMP, year INT",
+        "year",
+    ),
+}
+
+
+def create_warehouse(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the database and its four typed tables if missing; existing data is left alone."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}'")
+    for name, (columns, part) in WAREHOUSE_TABLES.items():
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+            f"PARTITIONED BY ({part}) LOCATION '{location.rstrip('/')}/{name}'"
+        )
+    return [f"{database}.{name}" for name in WAREHOUSE_TABLES]
