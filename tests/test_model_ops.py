@@ -72,3 +72,40 @@ def test_projection_and_row_counts(spark, feeds):
     assert out.columns == ["pid", "upper_name"]
     counts = {r.table_name: r.row_count for r in table_row_counts({"p": products, "c": carts}).collect()}
     assert counts == {"p": 2, "c": 5}
+
+
+def test_nightly_load_rerun_leaves_identical_targets(spark, tmp_path):
+    import frames
+    from cartlens.plans import pipeline as P
+    from cartlens.sources.csv_io import read_csv
+    from cartlens.sources.feeds import read_feed
+
+    folder = frames.data_dir("odd")
+    products, customers, carts = (read_feed(spark, folder, n) for n in ("products", "customers", "carts"))
+    root = str(tmp_path / "nightly")
+
+    def snapshot():
+        return {
+            name: sorted(map(tuple, read_csv(spark, f"{root}/target_{name}.csv", P.TARGET_SCHEMAS[name]).collect()), key=str)
+            for name in P.TARGETS
+        }
+
+    first = {r.table_name: r.row_count for r in P.cart_data_transform(products, customers, carts, root).collect()}
+    before = snapshot()
+    second = {r.table_name: r.row_count for r in P.cart_data_transform(products, customers, carts, root).collect()}
+    assert first == second
+    assert snapshot() == before
+
+
+def test_keyed_cart_conserves_quantity(spark):
+    import frames
+    from cartlens.plans.sales import cart_lines
+    from cartlens.sources.feeds import read_feed
+    from pyspark.sql import functions as F
+
+    folder = frames.data_dir("odd")
+    products, carts = read_feed(spark, folder, "products"), read_feed(spark, folder, "carts")
+    keyed = M.keyed_cart(M.keyed_lines(carts, products))
+    lines = cart_lines(carts).join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    assert keyed.agg(F.sum("quantity")).first()[0] == lines.agg(F.sum("quantity")).first()[0]
+    assert keyed.count() == keyed.select("id").distinct().count()
