@@ -191,7 +191,7 @@ def family_itemsets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     baskets = (
         sales.filter(F.col("family").isNotNull())
         .groupBy("customer_id", "sold_on")
-        .agg(F.array_distinct(F.collect_list("family")).alias("items"))
+        .agg(F.collect_set("family").alias("items"))
     )
     total = baskets.count()
     if total == 0:
