@@ -537,8 +537,8 @@ def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_hourly_sales")
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     result = S.hourly_sales(lines, read_feed(spark, base, "products"), read_feed(spark, base, "customers"))
-    S.run_complete(result, out, ckpt)
-    return spark.read.parquet(out)
+    S.run_update(result, out, ckpt, ["window_start"], S.hour_partition())
+    return S.read_merged(spark, out)
 
 
 def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -553,8 +553,8 @@ def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
     """Open cart lines and units per customer maintained from the cart stream."""
     out, ckpt = _stream_folders(spark, "stream_open_cart_contents")
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
-    S.run_complete(S.open_cart_contents(lines), out, ckpt)
-    return spark.read.parquet(out)
+    S.run_update(S.open_cart_contents(lines), out, ckpt, ["customer_id"], S.key_bucket("customer_id"))
+    return S.read_merged(spark, out)
 
 
 def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -562,15 +562,15 @@ def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_customer_changes")
     changes = S.read_feed_stream(spark, S.feed_source(base, "customer_updates"), "customer_updates")
     S.apply_customer_changes(read_feed(spark, base, "customers"), changes, out, ckpt)
-    return spark.read.parquet(out)
+    return S.read_merged(spark, out).select("id", "name", "created_at")
 
 
 def stream_movie_rating_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rating counts per movie and decade maintained from the rating stream."""
     out, ckpt = _stream_folders(spark, "stream_movie_rating_counts")
     ratings = S.read_feed_stream(spark, S.feed_source(base, "ratings"), "ratings")
-    S.run_complete(S.rating_counts(ratings), out, ckpt)
-    return spark.read.parquet(out)
+    S.run_update(S.rating_counts(ratings), out, ckpt, ["movie_id", "decade"], F.col("decade"))
+    return S.read_merged(spark, out)
 
 
 # --- Co-purchase graph and basket mining ---------------------------------------------------

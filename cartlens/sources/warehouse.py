@@ -19,6 +19,8 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.session import checkpoint_dir
+
 PARTITION_GRAINS = {"year": ["year"], "month": ["year", "month"]}
 
 
@@ -88,6 +90,52 @@ def commit_version(spark: SparkSession, root: str, version: str, counts: dict[st
     log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def merge_partitions(
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    part: str,
+    keep=None,
+) -> None:
+    """Merge ``updates`` by ``keys`` into the table at ``path``, rewriting touched partitions only.
+
+    The table is partitioned by column ``part``, which ``updates`` carries. In
+    every partition that ``updates`` touches, rows with an updated key are
+    replaced by the update (or removed, when ``keep`` is false for it); other
+    partitions are left as they are. Replaying the same updates gives the same
+    table, so a retried micro-batch is harmless.
+    """
+    spark = updates.sparkSession
+    checkpoint_dir(spark)
+    touched = [r[0] for r in updates.select(part).distinct().collect()]
+    existing = read_if_exists(spark, path)
+    new_rows = updates if keep is None else updates.filter(keep)
+    if existing is not None:
+        current = existing.filter(F.col(part).isin(touched))
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(new_rows.select(*existing.columns))
+    else:
+        merged = new_rows
+    # Materialise before writing: the write replaces files the merge has read.
+    merged = merged.checkpoint()
+    (
+        merged.repartition(part).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part)
+        .parquet(path)
+    )
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The latest committed version under ``root``, or None before the first commit."""
     try:

@@ -7,9 +7,12 @@ or repeating input:
 
 * ingestion appends to a Parquet table through the file sink, whose commit log
   makes each micro-batch land exactly once;
-* running totals keep their groups in the state store and rewrite their result
-  table from each micro-batch's complete output, so a replayed batch rewrites
-  the same rows.
+* running totals keep their groups in the state store and run in update mode:
+  each micro-batch merges only the groups it changed into the partitions of
+  the result table they belong to, so a replayed batch rewrites the same rows
+  and a batch costs in proportion to its changes;
+* sessions need the complete output mode (session windows have no update
+  mode), so each micro-batch rewrites the session table.
 
 Repeated deliveries are dropped with streaming ``dropDuplicates`` over the full
 row, which remembers every distinct row in the state store; a copy arriving
@@ -21,11 +24,12 @@ select when the session has not chosen a provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
 from cartlens.functions import sql_exprs as Q
+from cartlens.sources import warehouse as W
 from cartlens.sources.feeds import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,6 +84,39 @@ def run_complete(result: DataFrame, path: str, checkpoint: str) -> None:
     run_until_caught_up(writer, checkpoint)
 
 
+def run_update(
+    result: DataFrame, path: str, checkpoint: str, keys: list[str], part: Column, keep: Column | None = None
+) -> None:
+    """Run a stateful aggregation in update mode, merging changed groups into ``path``.
+
+    Each micro-batch carries only the groups it changed, with their current
+    totals; they replace their rows in the partitions (``part``) they touch,
+    so a batch costs in proportion to what it changed, not to the whole table.
+    """
+    prefer_rocksdb(result.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        W.merge_partitions(batch.withColumn("part", part), path, keys, "part", keep)
+
+    writer = result.writeStream.outputMode("update").foreachBatch(write)
+    run_until_caught_up(writer, checkpoint)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """A table kept by :func:`run_update`, without its partition column."""
+    return spark.read.parquet(path).drop("part")
+
+
+def hour_partition() -> Column:
+    """Year of an hourly window, the partition of hourly totals (8,784 hours at most)."""
+    return F.year("window_start")
+
+
+def key_bucket(col: str, buckets: int = 64) -> Column:
+    """A fixed hash bucket of a key, the partition of per-key tables."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets))
+
+
 def ingest_distinct(lines: DataFrame, path: str, checkpoint: str) -> None:
     """Append each distinct row of the stream to the Parquet table at ``path`` once."""
     prefer_rocksdb(lines.sparkSession)
@@ -173,17 +210,25 @@ def merge_changes_into(customers: DataFrame, latest: DataFrame) -> DataFrame:
 def apply_customer_changes(customers: DataFrame, changes: DataFrame, path: str, checkpoint: str) -> None:
     """Continuously merge the change stream into the customer table at ``path``.
 
-    The state holds the winning change per id; each micro-batch rewrites the
-    table from the base rows and those changes, so arrival order and replays
-    do not matter.
+    The table starts as the loaded customers, stored in hash buckets of id.
+    The state holds the winning change per id; each micro-batch merges the
+    ids it changed into their buckets (replacing upserts, dropping deletes),
+    so arrival order and replays do not matter.
     """
-    prefer_rocksdb(changes.sparkSession)
-    latest = latest_customer_changes(changes)
+    spark = changes.sparkSession
+    prefer_rocksdb(spark)
+    if W.read_if_exists(spark, path) is None:
+        base = customers.select("id", "name", "created_at").withColumn("part", key_bucket("id"))
+        base.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    latest = latest_customer_changes(changes).select(
+        "id", F.col("c.op").alias("op"), F.col("c.name").alias("name"), F.col("c.created_at").alias("created_at")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_changes_into(customers, batch).write.mode("overwrite").parquet(path)
+        updates = batch.withColumn("part", key_bucket("id"))
+        W.merge_partitions(updates, path, ["id"], "part", keep=F.col("op") == "upsert")
 
-    writer = latest.writeStream.outputMode("complete").foreachBatch(write)
+    writer = latest.writeStream.outputMode("update").foreachBatch(write)
     run_until_caught_up(writer, checkpoint)
 
 

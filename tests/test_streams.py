@@ -41,8 +41,8 @@ def test_ingest_and_totals_over_many_batches_and_a_restart(spark, tmp_path):
     hourly_out, hourly_ckpt = str(tmp_path / "hourly"), str(tmp_path / "ck_hourly")
     lines = S.read_feed_stream(spark, src, "carts", files_per_batch=2)
     result = S.hourly_sales(lines, read_feed(spark, folder, "products"), read_feed(spark, folder, "customers"))
-    S.run_complete(result, hourly_out, hourly_ckpt)
-    frames.assert_same(spark.read.parquet(hourly_out), con, S.STREAM_HOURLY_SALES_SQL)
+    S.run_update(result, hourly_out, hourly_ckpt, ["window_start"], S.hour_partition())
+    frames.assert_same(S.read_merged(spark, hourly_out), con, S.STREAM_HOURLY_SALES_SQL)
 
 
 def test_customer_changes_in_any_order(spark, tmp_path):
@@ -53,7 +53,7 @@ def test_customer_changes_in_any_order(spark, tmp_path):
     out, ckpt = str(tmp_path / "customers"), str(tmp_path / "ck")
     changes = S.read_feed_stream(spark, src, "customer_updates", files_per_batch=1)
     S.apply_customer_changes(read_feed(spark, folder, "customers"), changes, out, ckpt)
-    frames.assert_same(spark.read.parquet(out), con, CUSTOMER_UPSERT_MERGE_SQL)
+    frames.assert_same(S.read_merged(spark, out).select("id", "name", "created_at"), con, CUSTOMER_UPSERT_MERGE_SQL)
 
 
 def test_incremental_load_survives_a_stop(spark, tmp_path):
