@@ -117,6 +117,8 @@ def merge_partitions(
     """
     spark = updates.sparkSession
     checkpoint_dir(spark)
+    # Computed once: a streaming micro-batch would otherwise rerun for every read below.
+    updates = updates.checkpoint()
     touched = [r[0] for r in updates.select(part).distinct().collect()]
     existing = read_if_exists(spark, path)
     new_rows = updates if keep is None else updates.filter(keep)
