@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
 from cartlens.operators.dedup import conflicting_rows, consistent_rows, key_violations
 from cartlens.operators.keys import sequential_ids
 from cartlens.operators.scan import running_max_before
