@@ -387,7 +387,7 @@ def customer_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
     return W.read_published(spark, root, "customer")
 
 
-def customer_scd2_history(spark: SparkSession, base: str, batches: int = 3) -> DataFrame:
+def customer_scd2_history(spark: SparkSession, base: str, batches: int = 2) -> DataFrame:
     """Every version of every customer, kept as a history table updated batch by batch.
 
     The loaded customers form the first version; the change feed is applied in

@@ -37,3 +37,41 @@ def running_max_before(
     return joined.withColumn(out, F.greatest("_before", "_within")).drop(
         "_range", "_before", "_within"
     )
+
+
+def next_in_group(
+    df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``key`` in ``order`` (NULLs first).
+
+    The same result as ``lead(value)`` over a window per key, without putting a
+    key that holds a large share of all rows into one task. Rows are range
+    partitioned on (key, order), so the sampled bounds split a hot key across
+    several partitions; the partitioning is fixed by a checkpoint. Each
+    partition computes the lead of its own rows, and the last row of a key in
+    a partition takes the first row of the next non-empty partition when that
+    row continues the key (one row per partition, so the stitch is tiny).
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c).asc_nulls_first() for c in [key, *order]]
+    ranged = df.repartitionByRange(partitions, *sort).checkpoint()
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = tagged.withColumn("_next", F.lead(value).over(within)).withColumn(
+        "_last", F.lead(F.lit(1)).over(within).isNull()
+    )
+    firsts = tagged.groupBy("_pid").agg(
+        F.min_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(*[key, *order])).alias("f")
+    )
+    # For every partition, the first row of the next non-empty one (one row per partition).
+    following = firsts.select(
+        "_pid",
+        F.lead("f.k").over(Window.orderBy("_pid")).alias("_fk"),
+        F.lead("f.v").over(Window.orderBy("_pid")).alias("_fv"),
+    )
+    joined = local.join(F.broadcast(following), "_pid", "left")
+    stitched = F.when(F.col("_last") & F.col(key).eqNullSafe(F.col("_fk")), F.col("_fv")).otherwise(F.col("_next"))
+    return joined.withColumn(out, stitched).drop("_pid", "_next", "_last", "_fk", "_fv")

@@ -50,3 +50,19 @@ def test_running_max_before_matches_brute_force(spark):
         before = [w for kk, w in rows if kk < k]
         want.add((k, v, max(before) if before else None))
     assert got == want
+
+
+def test_next_in_group_matches_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cartlens.operators.scan import next_in_group
+
+    rng = random.Random(9)
+    # Made-up versions: key 7 holds a third of the rows; times repeat and are sometimes NULL.
+    rows = [(7 if i % 3 == 0 else rng.randint(1, 40), rng.choice([None] + list(range(50))), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k long, t long, c long")
+    got = {(r.k, r.t, r.c, r.nxt) for r in next_in_group(df, "k", ["t", "c"], "t", "nxt", partitions=6).collect()}
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("c").asc_nulls_first())
+    want = {(r.k, r.t, r.c, r.nxt) for r in df.withColumn("nxt", F.lead("t").over(w)).collect()}
+    assert got == want
