@@ -13,38 +13,44 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_RANGE = 5_000_000
+
 
-def range_splits(df: DataFrame, col: str, ranges: int) -> list[float]:
-    """Bounds cutting ``col`` into about ``ranges`` equally filled ranges."""
-    if ranges <= 1:
-        return [float("-inf"), float("inf")]
+def _bounds(df: DataFrame, col: str, ranges: int) -> tuple[list[float], int]:
+    """Bounds for ``ranges`` ranges and the row count, from one aggregation pass."""
+    aggs = [F.count(F.lit(1)).alias("n")]
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.select(F.col(col).cast("double").alias(col)).approxQuantile(
-        col, probs, 1.0 / (4 * ranges)
-    )
+    if probs:
+        accuracy = max(10_000, 4 * ranges)
+        aggs.append(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("q"))
+    row = df.agg(*aggs).first()
+    cuts = (row["q"] or []) if probs else []
     inner = sorted(set(c for c in cuts if c is not None))
-    return [float("-inf"), *inner, float("inf")]
+    return [float("-inf"), *inner, float("inf")], int(row["n"])
 
 
-ROWS_PER_RANGE = 5_000_000
-
+def range_splits(df: DataFrame, col: str, ranges: int | None = None) -> list[float]:
+    """Bounds cutting ``col`` into about ``ranges`` equally filled ranges.
 
-def default_ranges(df: DataFrame) -> int:
-    """Enough ranges for every task, and no range much above ``ROWS_PER_RANGE`` rows."""
+    Without ``ranges``: one range per shuffle partition, or more when a range
+    would hold over ``ROWS_PER_RANGE`` rows (found from the same pass's count,
+    at the price of a second pass).
+    """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, -(-df.count() // ROWS_PER_RANGE))
+    splits, n = _bounds(df, col, ranges or partitions)
+    if ranges is None and n > partitions * ROWS_PER_RANGE:
+        splits, _ = _bounds(df, col, -(-n // ROWS_PER_RANGE))
+    return splits
 
 
 def with_range(df: DataFrame, col: str, ranges: int | None = None, out: str = "_range") -> DataFrame:
     """Add ``out``: the index of the range holding ``col``, -1 for NULL.
 
     Ranges follow the order of ``col``: every value in range i is below every
-    value in range i + 1. ``ranges`` defaults to :func:`default_ranges`. Rows
-    sharing one value of ``col`` always share a range, so the column should be
-    close to unique.
+    value in range i + 1; :func:`range_splits` chooses how many. Rows sharing
+    one value of ``col`` always share a range, so the column should be close
+    to unique.
     """
-    if ranges is None:
-        ranges = default_ranges(df)
     splits = range_splits(df, col, ranges)
     if len(splits) < 3:
         return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(-1)).otherwise(F.lit(0)))
