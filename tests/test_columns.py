@@ -79,3 +79,20 @@ def test_text_length_counts_characters(spark):
     df = spark.createDataFrame([("ä" * 50,), ("ä" * 51,)], "s string")
     assert [r[0] for r in df.select(C.too_long("s")).collect()] == [False, True]
     assert df.select(F.length("s")).first()[0] == 50
+
+
+def test_download_file_names_match_python(spark):
+    import urllib.parse
+
+    import frames
+    from cartlens import jobs
+
+    for scale in ("sf0.01", "odd"):
+        folder = frames.data_dir(scale)
+        rows = jobs.read_feed(spark, folder, "downloads").select("link_id", "url").collect()
+        want = {
+            r.link_id: None if r.url is None else urllib.parse.unquote(r.url).split("?", 1)[0].rsplit("/", 1)[-1]
+            for r in rows
+        }
+        got = {r.link_id: r.file_name for r in jobs.download_file_names(spark, folder).collect()}
+        assert got == want
