@@ -96,3 +96,29 @@ def test_download_file_names_match_python(spark):
         }
         got = {r.link_id: r.file_name for r in jobs.download_file_names(spark, folder).collect()}
         assert got == want
+
+
+def test_duplicate_names_match_python(spark):
+    import unicodedata
+
+    import frames
+    from cartlens import jobs
+
+    folder = frames.data_dir("odd")
+    want: dict[str, list[int]] = {}
+    for r in jobs.read_feed(spark, folder, "customers").collect():
+        if r.name is None:
+            continue
+        key = " ".join(unicodedata.normalize("NFC", r.name).casefold().split())
+        if key:
+            want.setdefault(key, []).append(r.id)
+    want = {k: sorted(v) for k, v in want.items() if len(v) >= 2}
+    got = {r.name_key: list(r.customer_ids) for r in jobs.customer_duplicate_names(spark, folder).collect()}
+    assert got == want
+    # Made-up names: case, blanks and composed versus decomposed accents do not matter.
+    names = spark.createDataFrame([(1, "Weiß"), (2, " WEISS "), (3, "Amélie"), (4, "AME\u0301LIE")], "id long, name string")
+    from cartlens.plans.customers import duplicate_names
+
+    assert {r.name_key: list(r.customer_ids) for r in duplicate_names(names).collect()} == {
+        "weiss": [1, 2], "amélie": [3, 4]
+    }
