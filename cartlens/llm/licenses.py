@@ -157,12 +157,13 @@ class LicenseIndex:
         found = []
         for template, begins in starts.items():
             name, text = self.templates[template]
+            band = min(BAND, max(1, len(text) // 4))
             last = None
             for begin in sorted(begins):
-                if last is not None and begin - last <= BAND // 2:
+                if last is not None and begin - last <= band // 2:
                     continue
                 last = begin
-                score, matched, first, end = align(text, ids, begin)
+                score, matched, first, end = align(text, ids, begin, band)
                 if matched >= MIN_COVERAGE * len(text) and score > 0:
                     found.append((score, matched / len(text), first, end, matched, name))
         taken: list[tuple[int, int, int, str, float]] = []

@@ -67,8 +67,8 @@ def _select(texts: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
     return np.sort(best[chi[best] > 6.6])
 
 
-def _fit(texts: list[np.ndarray], before: np.ndarray, wanted: np.ndarray, steps: int = 150, ridge: float = 1e-4) -> Link:
-    """Logistic regression by gradient descent with momentum."""
+def _fit(texts: list[np.ndarray], before: np.ndarray, wanted: np.ndarray, steps: int = 150, ridge: float = 1e-5) -> Link:
+    """Logistic regression by gradient descent, with steps scaled to each weight's recent slopes (Adam)."""
     weights = np.zeros(BUCKETS, np.float32)
     rate = float(wanted.mean()) if len(wanted) else 0.0
     if not 0 < rate < 1:
@@ -81,14 +81,15 @@ def _fit(texts: list[np.ndarray], before: np.ndarray, wanted: np.ndarray, steps:
         at = place[ids]
         x[row, at[at >= 0]] = 1
     x[:, len(chosen) : -1], x[:, -1] = before, 1
-    w, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    w = np.zeros(x.shape[1], np.float32)
     w[-1] = np.log(rate / (1 - rate))
-    size = 4.0 / max(float((x * x).sum(axis=1).mean()), 1.0)
-    for _ in range(steps):
+    mean, square = np.zeros_like(w), np.zeros_like(w)
+    for t in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
         slope = x.T @ (p - wanted).astype(np.float32) / len(texts) + ridge * w
-        speed = 0.9 * speed - size * slope
-        w = w + speed
+        mean = 0.9 * mean + 0.1 * slope
+        square = 0.99 * square + 0.01 * slope**2
+        w -= 0.05 * mean / (1 - 0.9**t) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
     weights[chosen] = w[: len(chosen)]
     return Link(weights, w[len(chosen) : -1].astype(np.float64), float(w[-1]))
 
