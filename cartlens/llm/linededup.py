@@ -52,6 +52,7 @@ def repeated_line_positions(
         lines.groupBy("h1", "h2")
         .agg(F.countDistinct(_ID).alias("docs"), F.max(_ID).alias("keeper"))
         .filter(F.col("docs") >= min_docs)
+        .checkpoint()  # so that the join below can split a line found in many documents over several tasks
     )
     return (
         lines.join(common, ["h1", "h2"])
