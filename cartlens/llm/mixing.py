@@ -124,7 +124,7 @@ def mix_sources(
         .groupBy("leaf")
         .agg(F.max("turn").alias("last"))
     )
-    plan = budgets.join(last, "leaf", "left")
+    plan = budgets.join(last, "leaf", "left").checkpoint()  # so that the join below can split a large leaf
     others = [c for c in docs.columns if c.lower() != "epochs"]
     once_more = F.coalesce(F.xxhash64("full", "mark") <= F.col("last"), F.lit(False)).cast("int")
     return (
