@@ -23,7 +23,7 @@ from cartlens.llm.texts import gram_ids, map_texts
 
 BUCKETS = 1 << 18
 GRAM_BYTES = 5
-SAMPLE_TEXTS = 12_000
+SAMPLE_TEXTS = 9_000
 SUBWORDS = 1000
 FOLDS = 3
 
