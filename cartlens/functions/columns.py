@@ -55,9 +55,13 @@ def parse_price(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Trimmed text holding any plain decimal number, exactly, else NULL."""
+    """Trimmed text holding any plain decimal number, cut after two decimals, else NULL.
+
+    The cut is made in the text, so no digit beyond it can round the result.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
+    cut = F.regexp_extract(t, r"^[+-]?\d*\.?\d{0,2}", 0)
+    return F.when(t.rlike(NUMBER_PATTERN), cut.try_cast("decimal(38,2)"))
 
 
 def price_units(c: Column | str) -> Column:
@@ -74,7 +78,8 @@ def price_cents(c: Column | str, exact: bool = True) -> Column:
     if exact:
         value = parse_number(c)
         return ((value % 1) * 100).try_cast("int")
-    value = parse_number(c).try_cast("double")
+    text = F.trim(_col(c))
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return ((value % 1) * 100).try_cast("int")
 
 

@@ -681,5 +681,5 @@ def buyers_from_daily_sketches(spark: SparkSession, base: str) -> DataFrame:
     """Distinct buyers per product from stored daily sketches, merged over the history."""
     path = _out(spark, "buyer_sketches")
     sketches = A.daily_buyer_sketches(_sales(spark, base)).withColumn("month", F.trunc("sold_on", "month"))
-    sketches.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    sketches.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     return A.buyers_from_sketches(spark.read.parquet(path))

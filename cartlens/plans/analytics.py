@@ -307,15 +307,22 @@ def signup_cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
-    """Units, revenue and sale counts for every subset of family, year and segment."""
-    s = sales.filter(F.col("family").isNotNull()).withColumn("year", F.year("sold_on"))
+    """Units, revenue and sale counts for every subset of family, year and segment.
+
+    Sales are summed per full combination first, so the cube copies only those few rows.
+    """
+    s = (
+        sales.filter(F.col("family").isNotNull())
+        .groupBy("family", F.year("sold_on").alias("year"), "segment")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("sales"))
+    )
     cube = s.cube("family", "year", "segment").agg(
         F.grouping("family").alias("g_family"),
         F.grouping("year").alias("g_year"),
         F.grouping("segment").alias("g_segment"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("sales"),
+        F.sum("sales").alias("sales"),
     )
     return cube.select(
         "family",

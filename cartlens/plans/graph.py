@@ -176,6 +176,8 @@ def pagerank(
         ranks = nxt.select("v", "rank")
         if delta is None or delta < rel_tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iter} steps")
     return vertices_df.join(ranks, "v", "left").select(
         "v", F.coalesce("rank", F.lit(base)).alias("rank")
     )

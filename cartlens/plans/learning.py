@@ -106,72 +106,52 @@ def predict_ratings(train: DataFrame, test: DataFrame, rank: int = 8, reg: float
     )
 
 
-def popular_unseen(train: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
-    """For every user with training ratings, the ``n`` most-rated movies they have not rated.
-
-    Movies are ranked by training ratings (ties by id), movies never rated
-    after them by id. A user's answer lies among the first ``n + seen`` ranks,
-    so each user is joined to exactly that many ranks.
+def recommend(train: DataFrame, movies: DataFrame, n: int = 10, prior_ratings: float = 20.0) -> DataFrame:
+    """``n`` unseen movies per user: popular movies, more so in the genres the user rates more than others do.
+
+    A movie's score is its number of training ratings times the largest weight
+    among its genres. A genre weighs the user's share of ratings in it over
+    everyone's share, smoothed by ``prior_ratings`` ratings at everyone's share,
+    and every movie also has a genre of weight 1. Within a genre the order is
+    that of popularity, so the first ``n + seen`` movies of each genre hold the
+    answer, and no movie is ruled out beforehand. Genres of weight 1 or less add
+    nothing to the common one. Ties go to the smaller id.
     """
+    genre = F.explode(F.array_union(F.array(F.lit("")), F.split("genres", r"\|"))).alias("genre")
+    of_genre = movies.select("movie_id", genre)
     counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
-    scored = movies.select("movie_id").join(counts, "movie_id", "left").select(
-        "movie_id", (-F.coalesce("ratings", F.lit(0))).alias("neg_ratings")
-    )
-    ranked = sequential_ids(scored, ["neg_ratings", "movie_id"], id_col="pop_rank").select(
-        "movie_id", "pop_rank"
-    )
     seen = train.select("user_id", "movie_id").distinct()
-    need = seen.groupBy("user_id").agg((F.count(F.lit(1)) + n).alias("need"))
-    slots = need.select("user_id", F.explode(F.sequence(F.lit(1), F.col("need").cast("int"))).alias("pop_rank"))
-    candidates = slots.join(ranked, "pop_rank").join(seen, ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy("pop_rank")
-    return (
-        candidates.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "movie_id")
+    need = seen.groupBy("user_id").agg((F.count(F.lit(1)) + n).cast("int").alias("need"))
+    deepest = need.agg(F.max("need")).first()[0] or 0
+    by_popularity = Window.partitionBy("genre").orderBy(F.desc("ratings"), "movie_id")
+    ranked = (
+        of_genre.join(counts, "movie_id", "left")
+        .select("genre", "movie_id", F.coalesce("ratings", F.lit(0)).alias("ratings"))
+        .withColumn("place", F.row_number().over(by_popularity))
+        .filter(F.col("place") <= deepest)
     )
-
-
-def recommend(
-    train: DataFrame,
-    movies: DataFrame,
-    n: int = 10,
-    candidates: int = 60,
-    rank: int = 8,
-    alpha: float = 10.0,
-    popularity_weight: float = 0.05,
-    seed: int = 7,
-) -> DataFrame:
-    """``n`` unseen movies per user: popular candidates re-ranked by the user's taste.
-
-    Each user's ``candidates`` most-rated unseen movies (see
-    :func:`popular_unseen`) are scored by an implicit-feedback ALS model of
-    who rated what (Hu, Koren and Volinsky 2008), less a small penalty per
-    popularity rank, so taste reorders the list without discarding popularity.
-    """
-    users = dense_index(train.select("user_id").distinct(), "user_id", "u")
-    items = dense_index(train.select("movie_id").distinct(), "movie_id", "i")
-    als = ALS(
-        userCol="u", itemCol="i", ratingCol="rating", implicitPrefs=True, alpha=alpha,
-        rank=rank, regParam=0.1, maxIter=10, seed=seed,
+    rated = train.join(of_genre, "movie_id").groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("own"))
+    totals = rated.groupBy("genre").agg(F.sum("own").alias("everyone"))
+    common = F.lit("")
+    all_ratings = totals.filter(F.col("genre") == common).select(F.col("everyone").alias("all"))
+    shares = totals.join(F.broadcast(all_ratings)).select("genre", (F.col("everyone") / F.col("all")).alias("share"))
+    own_total = rated.filter(F.col("genre") == common).select("user_id", F.col("own").alias("total"))
+    weight = (F.col("own") + prior_ratings * F.col("share")) / (F.col("total") + prior_ratings) / F.col("share")
+    liked = (
+        rated.filter(F.col("genre") != common).join(shares, "genre").join(own_total, "user_id")
+        .select("user_id", "genre", weight.alias("weight")).filter(F.col("weight") > 1)
     )
-    model = als.fit(train.join(users, "user_id").join(items, "movie_id"))
-    user_f = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
-    item_f = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("vf"))
-    pool = popular_unseen(train, movies, n=candidates).withColumnRenamed("rank", "pop_rank")
-    scored = (
-        pool.join(users, "user_id")
-        .join(items, "movie_id", "left")
-        .join(user_f, "u")
-        .join(item_f, "i", "left")
+    tastes = liked.unionByName(need.select("user_id", common.alias("genre"), F.lit(1.0).alias("weight")))
+    places = F.explode(F.sequence(F.lit(1), "need")).alias("place")
+    pool = (
+        tastes.join(need, "user_id").select("user_id", "genre", "weight", places)
+        .join(ranked, ["genre", "place"])
+        .groupBy("user_id", "movie_id").agg(F.max(F.col("weight") * F.col("ratings")).alias("score"))
+        .join(seen, ["user_id", "movie_id"], "left_anti")
     )
-    taste = F.aggregate(F.zip_with("uf", "vf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    score = F.coalesce(taste, F.lit(0.0)) - F.lit(popularity_weight) * F.col("pop_rank")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("pop_rank").asc())
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
     return (
-        scored.withColumn("score", score)
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
+        pool.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
         .select("user_id", F.col("rank").cast("int"), "movie_id")
     )
 

@@ -83,7 +83,7 @@ def target_from_config(
     good, rejected = conform_to_schema(template_mapping(available, config["mapping"]), schema)
     parts = list(config.get("partition_by", []))
     path = f"{root.rstrip('/')}/{name}"
-    writer = (good.repartition(*parts) if parts else good).write.mode("overwrite").format(fmt)
+    writer = (good.hint("rebalance", *parts) if parts else good).write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if parts:

@@ -38,10 +38,11 @@ def write_time_partitioned(
 ) -> None:
     """Store ``df`` under ``path`` in one folder per ``grain`` of ``time_col``.
 
-    Overwrite replaces the whole earlier layout.
+    Overwrite replaces the whole earlier layout. A partition is written by as
+    many tasks as its size asks for, so one long year is not one task.
     """
     parts = PARTITION_GRAINS[grain]
-    staged = add_time_partitions(df, time_col, grain).repartition(*parts)
+    staged = add_time_partitions(df, time_col, grain).hint("rebalance", *parts)
     staged.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
@@ -67,7 +68,9 @@ def write_bucketed(
     df: DataFrame, table: str, key: str, buckets: int, path: str | None = None
 ) -> DataFrame:
     """Save ``df`` as table ``table``, hashed by ``key`` into sorted buckets."""
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    # Dealt by the buckets' own hash, each bucket comes from one task and is one sorted file.
+    dealt = df.repartition(buckets, key)
+    writer = dealt.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
@@ -76,7 +79,8 @@ def write_bucketed(
 
 def new_version() -> str:
     """A version label that sorts in creation order."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(seconds)) + f"{rest:09d}"
 
 
 def version_path(root: str, version: str, table: str) -> str:
@@ -111,7 +115,9 @@ def merge_partitions(
 
     The table is partitioned by column ``part``, which ``updates`` carries. In
     every partition that ``updates`` touches, rows with an updated key are
-    replaced by the update (or removed, when ``keep`` is false for it); other
+    replaced by the update; where ``keep`` is false for it, the row is marked
+    as ``removed`` and stays behind, so that a partition losing its last row is
+    rewritten like any other. :func:`read_merged` leaves such rows out. Other
     partitions are left as they are. Replaying the same updates gives the same
     table, so a retried micro-batch is harmless.
     """
@@ -121,7 +127,8 @@ def merge_partitions(
     updates = updates.checkpoint()
     touched = [r[0] for r in updates.select(part).distinct().collect()]
     existing = read_if_exists(spark, path)
-    new_rows = updates if keep is None else updates.filter(keep)
+    gone = F.lit(False) if keep is None else ~F.coalesce(keep, F.lit(False))
+    new_rows = updates.withColumn("removed", gone)
     if existing is not None:
         current = existing.filter(F.col(part).isin(touched))
         kept = current.join(updates.select(*keys), keys, "left_anti")
@@ -131,13 +138,18 @@ def merge_partitions(
     # Materialise before writing: the write replaces files the merge has read.
     merged = merged.checkpoint()
     (
-        merged.repartition(part).write.mode("overwrite")
+        merged.hint("rebalance", part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
         .parquet(path)
     )
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The live rows of a table kept by :func:`merge_partitions`."""
+    return spark.read.parquet(path).filter(~F.col("removed")).drop("removed")
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The latest committed version under ``root``, or None before the first commit."""
     try:

@@ -104,7 +104,7 @@ def run_update(
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """A table kept by :func:`run_update`, without its partition column."""
-    return spark.read.parquet(path).drop("part")
+    return W.read_merged(spark, path).drop("part")
 
 
 def hour_partition() -> Column:
@@ -219,7 +219,8 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame, path: str,
     prefer_rocksdb(spark)
     if W.read_if_exists(spark, path) is None:
         base = customers.select("id", "name", "created_at").withColumn("part", key_bucket("id"))
-        base.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+        base = base.withColumn("removed", F.lit(False))
+        base.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
     latest = latest_customer_changes(changes).select(
         "id", F.col("c.op").alias("op"), F.col("c.name").alias("name"), F.col("c.created_at").alias("created_at")
     )
