@@ -24,6 +24,7 @@ from cartlens.plans import lifecycle as L
 from cartlens.plans import mapping as MP
 from cartlens.plans import model as M
 from cartlens.plans import movies as MV
+from cartlens.plans import orders as O
 from cartlens.plans import pipeline as P
 from cartlens.plans import prices as PR
 from cartlens.plans.sales import sales_lines as _sales_lines
@@ -672,6 +673,16 @@ def config_target_load(spark: SparkSession, base: str) -> DataFrame:
 # --- Further analyses ----------------------------------------------------------------------
 
 
+def order_baskets(spark: SparkSession, base: str) -> DataFrame:
+    """What each order holds, by order number."""
+    return O.order_baskets(_sales(spark, base), read_feed(spark, base, "order_lines"))
+
+
+def family_association_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Which product families lead to which in the same order."""
+    return O.family_rules(_sales(spark, base), read_feed(spark, base, "order_lines"))
+
+
 def hot_key_report(spark: SparkSession, base: str) -> DataFrame:
     """The products and customers with the largest shares of cart lines."""
     return A.hot_keys(read_feed(spark, base, "carts"))

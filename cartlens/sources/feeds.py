@@ -63,6 +63,7 @@ SCHEMAS: dict[str, StructType] = {
     "archive_files": _schema(
         "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
     ),
+    "order_lines": _schema("cart_id BIGINT, order_id BIGINT, ordered_at TIMESTAMP"),
     "downloads": _schema("link_id BIGINT, url STRING, requested_at TIMESTAMP"),
 }
 
@@ -85,8 +86,3 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     df = spark.read.parquet(feed_path(base, name))
     schema = SCHEMAS.get(name)
     return conform_to(df, schema) if schema is not None else df
-
-
-def read_feeds(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    """Read several feeds at once, in the order asked."""
-    return [read_feed(spark, base, n) for n in names]
