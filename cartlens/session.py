@@ -27,8 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
     It is the one the cluster names in ``spark.checkpoint.dir``. Only when that
-    is unset does the job choose one itself: a folder under its output root,
-    which lies in the shared warehouse, never on a machine's local disk.
+    is unset does the job choose one itself: a folder under its output root.
+    On a cluster that root must lie in shared storage too.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
