@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions import sql_exprs as Q
+from cartlens.sources.csv_io import READ_OPTIONS, WRITE_OPTIONS
 
 FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -85,14 +86,14 @@ def target_from_config(
     path = f"{root.rstrip('/')}/{name}"
     writer = (good.hint("rebalance", *parts) if parts else good).write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**WRITE_OPTIONS)
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(path)
     rejected.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}_rejected")
     reader = good.sparkSession.read.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**READ_OPTIONS)
     return reader.load(path).select([f.name for f in schema.fields])
 
 

@@ -19,6 +19,11 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An unquoted empty field reads as NULL and a quoted "" as the empty string only
+# while no field text equals the NULL marker, so the marker is set to a character
+# that never occurs in the feeds.
+READ_OPTIONS = {**DIALECT, "nullValue": "\u0000", "multiLine": "true", "mode": "PERMISSIVE"}
+WRITE_OPTIONS = {**DIALECT, "nullValue": "", "emptyValue": '""'}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -27,25 +32,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     ``multiLine`` lets quoted fields hold line breaks; each file is then read
     by one task, so a feed should arrive as many moderately sized files.
     """
-    # An unquoted empty field reads as NULL and a quoted "" as the empty
-    # string only while no field text equals the NULL marker, so the marker is
-    # set to a character that never occurs in the feeds.
-    return (
-        spark.read.options(**DIALECT)
-        .option("nullValue", "\u0000")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with header CSV parts of ``df``."""
-    (
-        df.write.mode("overwrite")
-        .options(**DIALECT)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
-from cartlens.plans import learning
+from cartlens.plans import learning, mapping
 from cartlens.sources import archives, warehouse
 
 
@@ -93,3 +93,18 @@ def test_recommendations_reach_beyond_the_most_popular(spark, n):
     table = spark.createDataFrame(movies, "movie_id BIGINT, genres STRING")
     recs = learning.recommend(train, table, n=n).filter("user_id = 1").orderBy("rank").collect()
     assert [r.movie_id for r in recs] == [200, 0, 1][:n]  # 100 movies have more ratings
+
+
+@pytest.mark.parametrize("fmt", mapping.FORMATS)
+def test_configured_targets_keep_values_in_every_format(spark, tmp_path, fmt):
+    rows = [(1, 'two\nlines, "quoted"', 2020), (2, "", 2020), (3, None, 2021), (4, " blanks ", 2021)]
+    source = spark.createDataFrame(rows, "id BIGINT, name STRING, year INT")
+    config = {
+        "name": f"target_{fmt}",
+        "format": fmt,
+        "schema": "id BIGINT, name STRING, year INT",
+        "partition_by": ["year"],
+        "mapping": {"from": {"source": "rows"}, "columns": {"id": "id", "name": "name", "year": "year"}},
+    }
+    stored = mapping.target_from_config({"rows": source}, config, str(tmp_path))
+    assert sorted(tuple(r) for r in stored.collect()) == rows
