@@ -27,8 +27,9 @@ from cartlens.plans import movies as MV
 from cartlens.plans import orders as O
 from cartlens.plans import pipeline as P
 from cartlens.plans import prices as PR
+from cartlens.plans import reports as R
 from cartlens.plans.sales import sales_lines as _sales_lines
-from cartlens.session import checkpoint_dir, new_run_folder, output_root
+from cartlens.session import checkpoint_dir, job_folder, output_root
 from cartlens.sources import jdbc
 from cartlens.sources import warehouse as W
 from cartlens.sources.csv_io import read_csv, write_csv
@@ -269,11 +270,25 @@ def keyed_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
     return P.keyed_warehouse_load(products, customers, carts, _out(spark, "warehouse"))
 
 
+def warehouse_tables_load(spark: SparkSession, base: str) -> DataFrame:
+    """Create and load the declared tables, to be queried by name; how far each column is filled."""
+    products, customers, carts = _feeds(spark, base)
+    return P.load_declared_tables(products, customers, carts, "cartlens", _out(spark, "declared"))
+
+
+def warehouse_retention_run(spark: SparkSession, base: str) -> DataFrame:
+    """Load the keyed warehouse, then archive what is over 730 days old in all its tables."""
+    products, customers, carts = _feeds(spark, base)
+    root = _out(spark, "retained_warehouse")
+    P.keyed_warehouse_load(products, customers, carts, root)
+    return P.apply_warehouse_retention(spark, root)
+
+
 def cart_incremental_load(spark: SparkSession, base: str) -> DataFrame:
-    """Load the cart feed in id-range batches, resuming after the last recorded batch."""
+    """Load the cart feed file by file; a later run loads only the files that came since."""
     carts = read_feed(spark, base, "carts")
-    root = new_run_folder(output_root(spark), "incremental")
-    return P.incremental_cart_load(spark, root, P.id_range_batches(carts, 4))
+    root = job_folder(output_root(spark), "cart_incremental_load", base)
+    return P.incremental_cart_load(spark, root, P.file_batches(carts))
 
 
 def cart_time_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
@@ -520,22 +535,22 @@ def download_file_names(spark: SparkSession, base: str) -> DataFrame:
 # --- Streams -----------------------------------------------------------------------------
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    out = new_run_folder(output_root(spark), name)
-    ckpt = new_run_folder(checkpoint_dir(spark).rstrip("/") + "/streams", name)
-    return out, ckpt
+def _stream_folders(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
+    """Table and progress of a stream job, side by side, found again by its next run."""
+    root = job_folder(output_root(spark), name, base)
+    return f"{root}/table", f"{root}/progress"
 
 
 def stream_cart_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the cart feed as a stream, each distinct row once."""
-    out, ckpt = _stream_folders(spark, "stream_cart_ingest")
+    out, ckpt = _stream_folders(spark, "stream_cart_ingest", base)
     S.ingest_distinct(S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts"), out, ckpt)
     return spark.read.schema(SCHEMAS["carts"]).parquet(out)
 
 
 def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
     """Hourly sales totals maintained from the cart stream."""
-    out, ckpt = _stream_folders(spark, "stream_hourly_sales")
+    out, ckpt = _stream_folders(spark, "stream_hourly_sales", base)
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     result = S.hourly_sales(lines, read_feed(spark, base, "products"), read_feed(spark, base, "customers"))
     S.run_update(result, out, ckpt, ["window_start"], S.hour_partition())
@@ -544,7 +559,7 @@ def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Shopping sessions per customer maintained from the cart stream."""
-    out, ckpt = _stream_folders(spark, "stream_cart_sessions")
+    out, ckpt = _stream_folders(spark, "stream_cart_sessions", base)
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     S.run_complete(S.cart_sessions(lines), out, ckpt)
     return spark.read.parquet(out)
@@ -552,7 +567,7 @@ def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
     """Open cart lines and units per customer maintained from the cart stream."""
-    out, ckpt = _stream_folders(spark, "stream_open_cart_contents")
+    out, ckpt = _stream_folders(spark, "stream_open_cart_contents", base)
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     S.run_update(S.open_cart_contents(lines), out, ckpt, ["customer_id"], S.key_bucket("customer_id"))
     return S.read_merged(spark, out)
@@ -560,15 +575,24 @@ def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
     """The customer table kept current from the change stream."""
-    out, ckpt = _stream_folders(spark, "stream_customer_changes")
+    out, ckpt = _stream_folders(spark, "stream_customer_changes", base)
     changes = S.read_feed_stream(spark, S.feed_source(base, "customer_updates"), "customer_updates")
     S.apply_customer_changes(read_feed(spark, base, "customers"), changes, out, ckpt)
     return S.read_merged(spark, out).select("id", "name", "created_at")
 
 
+def stream_ordered_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Cart lines matched with their orders from both streams."""
+    out, ckpt = _stream_folders(spark, "stream_ordered_lines", base)
+    lines, orders = (S.read_feed_stream(spark, S.feed_source(base, n), n) for n in ("carts", "order_lines"))
+    matches = S.ordered_lines(lines, orders)
+    S.append_rows(matches, out, ckpt)
+    return spark.read.schema(matches.schema).parquet(out)
+
+
 def stream_movie_rating_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rating counts per movie and decade maintained from the rating stream."""
-    out, ckpt = _stream_folders(spark, "stream_movie_rating_counts")
+    out, ckpt = _stream_folders(spark, "stream_movie_rating_counts", base)
     ratings = S.read_feed_stream(spark, S.feed_source(base, "ratings"), "ratings")
     S.run_update(S.rating_counts(ratings), out, ckpt, ["movie_id", "decade"], F.col("decade"))
     return S.read_merged(spark, out)
@@ -579,7 +603,8 @@ def stream_movie_rating_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def co_purchased_product_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Product pairs sharing at least two baskets."""
-    return G.product_pairs(_sales(spark, base), min_baskets=2)
+    checkpoint_dir(spark)
+    return G.product_pairs(G.basket_products(_sales(spark, base)).checkpoint(), min_baskets=2)
 
 
 def copurchase_components(spark: SparkSession, base: str) -> DataFrame:
@@ -622,6 +647,11 @@ def movie_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return ML.recommend(train, read_feed(spark, base, "movies"))
 
 
+def customer_behaviour_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Five segments of buying customers by how recently, how often and for how much they buy."""
+    return ML.behaviour_segments(A.customer_rfm(_sales(spark, base)))
+
+
 def customer_churn_model(spark: SparkSession, base: str) -> DataFrame:
     """Churn probability of every customer buying before the cutoff, with the outcome."""
     return ML.churn_scores(_sales(spark, base), CHURN_CUTOFF, CHURN_TRAIN_CUTOFF)
@@ -673,6 +703,12 @@ def config_target_load(spark: SparkSession, base: str) -> DataFrame:
 # --- Further analyses ----------------------------------------------------------------------
 
 
+def sales_reports_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Store every sales, customer and product report anew; the rows of each."""
+    reports = R.sales_reports(*_feeds(spark, base), read_feed(spark, base, "price_changes"))
+    return R.refresh_reports(reports, _out(spark, "reports"))
+
+
 def order_baskets(spark: SparkSession, base: str) -> DataFrame:
     """What each order holds, by order number."""
     return O.order_baskets(_sales(spark, base), read_feed(spark, base, "order_lines"))

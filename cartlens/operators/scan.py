@@ -1,42 +1,49 @@
-"""Running aggregates over a delivery order without a global window."""
+"""Ordered work without a global window: running maxima and the next row of a key.
+
+Rows are range-partitioned on their order, each partition is worked on by its
+own window, and a prefix over one summary row per partition stitches them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.operators.ranges import with_range
 from cartlens.session import checkpoint_dir
 
 
+def in_ranges(df: DataFrame, order_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """The rows range-partitioned and sorted on ``order_by`` (NULLs first), fixed by a checkpoint.
+
+    Every row of a partition comes before every row of the next one. By default
+    there are as many partitions as the session shuffles into, less those that
+    adaptive execution merges.
+    """
+    checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(*order) if partitions is None else df.repartitionByRange(partitions, *order)
+    return ranged.sortWithinPartitions(*order).checkpoint()
+
+
 def running_max_before(
-    df: DataFrame, order_col: str, value_col: str, out: str, ranges: int | None = None
+    df: DataFrame, order_col: str, value_col: str, out: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``out``: the maximum of ``value_col`` over rows with a smaller ``order_col``.
 
-    ``order_col`` is an integer. Rows are cut into ranges of it; each range
-    takes the maximum of all earlier ranges from a prefix over one row per
-    range, and the running maximum of its own earlier rows from a range frame.
-    The input is checkpointed first, so the bound and summary passes do not
-    recompute its lineage.
+    ``order_col`` is an integer without NULLs; rows sharing a value of it share
+    a partition. Each partition takes the maximum of all earlier ones from a
+    prefix over one row per partition, and the running maximum of its own
+    earlier rows from a range frame.
     """
-    checkpoint_dir(df.sparkSession)
-    ranged = with_range(df.checkpoint(), order_col, ranges)
-    per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before"))
-    within = (
-        Window.partitionBy("_range")
-        .orderBy(F.col(order_col))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    # One row per range: its size is bounded by the number of ranges.
-    joined = ranged.join(F.broadcast(prefix), "_range").withColumn(
-        "_within", F.max(value_col).over(within)
-    )
-    return joined.withColumn(out, F.greatest("_before", "_within")).drop(
-        "_range", "_before", "_within"
-    )
+    ranged = in_ranges(df, [order_col], partitions).withColumn("_part", F.spark_partition_id())
+    per_part = ranged.groupBy("_part").agg(F.max(value_col).alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_part.select("_part", F.max("_part_max").over(earlier).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    joined = ranged.withColumn("_within", F.max(value_col).over(within)).join(F.broadcast(prefix), "_part")
+    return joined.withColumn(out, F.greatest("_before", "_within")).drop("_part", "_before", "_within")
 
 
 def next_in_group(
@@ -52,13 +59,7 @@ def next_in_group(
     a partition takes the first row of the next non-empty partition when that
     row continues the key (one row per partition, so the stitch is tiny).
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(c).asc_nulls_first() for c in [key, *order]]
-    ranged = df.repartitionByRange(partitions, *sort).checkpoint()
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    tagged = in_ranges(df, [key, *order], partitions).withColumn("_pid", F.spark_partition_id())
     within = Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = tagged.withColumn("_next", F.lead(value).over(within)).withColumn(
         "_last", F.lead(F.lit(1)).over(within).isNull()

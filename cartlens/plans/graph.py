@@ -6,8 +6,8 @@ products that share a basket (one customer's sales on one day).
 * Pairs come from a self-join of basket contents on the basket key. Basket
   contents are first reduced to distinct (basket, product) rows and pair counts
   are combined map-side before the shuffle. A basket with k products yields
-  k(k-1)/2 pairs, which is the size of the answer itself; adaptive execution
-  splits an oversized basket partition across tasks.
+  k(k-1)/2 pairs, which is the size of the answer itself; a large basket is
+  dealt to blocks, so that its pairs are made by several tasks.
 * Components use the alternating large-star / small-star rounds of Kiveris et
   al. (2014), which converge in O(log^2 n) rounds on any graph, instead of
   label propagation, whose round count grows with the graph's diameter. They
@@ -28,18 +28,38 @@ from pyspark.sql import functions as F
 from cartlens.plans.sales import with_sales
 from cartlens.session import checkpoint_dir
 
+BASKET = ["customer_id", "sold_on"]
+# Products of one basket that meet the whole basket in one task.
+BLOCK_SIZE = 1000
+
 
 def basket_products(sales: DataFrame) -> DataFrame:
     """Distinct (customer_id, sold_on, product_id): the products of each basket."""
     return sales.select("customer_id", "sold_on", "product_id").distinct()
 
 
-def product_pairs(sales: DataFrame, min_baskets: int = 1) -> DataFrame:
+def basket_pairs(basket_items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every pair ``src < dst`` of products in each basket, from :func:`basket_products`.
+
+    A basket of k products has ceil(k / ``block_size``) blocks: its products are
+    dealt to them by hash on one side of the join and repeated in each on the
+    other side. Every pair thus appears once, and no task has more than about
+    ``block_size`` * k pairs of one basket to make.
+    """
+    large = (
+        basket_items.groupBy(*BASKET).agg(F.ceil(F.count(F.lit(1)) / block_size).alias("blocks")).filter("blocks > 1")
+    )
+    sized = basket_items.join(large, BASKET, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = F.pmod(F.xxhash64("product_id"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    a = sized.select(*BASKET, dealt.alias("block"), F.col("product_id").alias("src"))
+    b = sized.select(*BASKET, every.alias("block"), F.col("product_id").alias("dst"))
+    return a.join(b, [*BASKET, "block"]).filter(F.col("src") < F.col("dst")).select(*BASKET, "src", "dst")
+
+
+def product_pairs(basket_items: DataFrame, min_baskets: int = 1) -> DataFrame:
     """Pairs ``product_a < product_b`` with the number of baskets holding both."""
-    bp = basket_products(sales)
-    a = bp.select("customer_id", "sold_on", F.col("product_id").alias("product_a"))
-    b = bp.select("customer_id", "sold_on", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, ["customer_id", "sold_on"]).filter(F.col("product_a") < F.col("product_b"))
+    pairs = basket_pairs(basket_items).select(F.col("src").alias("product_a"), F.col("dst").alias("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counted.filter(F.col("baskets") >= min_baskets)
 
@@ -51,14 +71,7 @@ def vertices(basket_items: DataFrame) -> DataFrame:
 
 def edges(basket_items: DataFrame) -> DataFrame:
     """Undirected edges (src < dst) between products sharing a basket."""
-    a = basket_items.select("customer_id", "sold_on", F.col("product_id").alias("src"))
-    b = basket_items.select("customer_id", "sold_on", F.col("product_id").alias("dst"))
-    return (
-        a.join(b, ["customer_id", "sold_on"])
-        .filter(F.col("src") < F.col("dst"))
-        .select("src", "dst")
-        .distinct()
-    )
+    return basket_pairs(basket_items).select("src", "dst").distinct()
 
 
 def star_edges(basket_items: DataFrame) -> DataFrame:

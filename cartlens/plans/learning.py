@@ -12,6 +12,7 @@ beyond fitted coefficients.
   popularity rank, so no user is paired with every movie.
 * Churn: logistic regression on recency, frequency and value features, trained
   on the year before the cutoff and its known outcome.
+* Segments: k-means on recency, frequency and value, on a logarithmic scale.
 * Demand: per family, the forecast rule (recent means of several lengths or
   the same month a year earlier) that did best on the last training months.
 """
@@ -21,7 +22,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -265,3 +267,25 @@ def family_forecast(monthly: DataFrame, train_end: int, horizon: int = 3, backte
     )
     best = scores.orderBy("e", "rule").limit(1).select("rule")
     return per_rule.join(best, "rule").select("family", "m", "forecast_units")
+
+
+def behaviour_segments(rfm: DataFrame, segments: int = 5, seed: int = 11) -> DataFrame:
+    """``(customer_id, segment)``: customers grouped by recency, frequency and value.
+
+    ``rfm`` holds ``recency_days``, ``frequency`` and ``monetary``. Segments are
+    numbered by the mean value of their customers, the highest first; there are
+    fewer when the customers have fewer different figures.
+    """
+    features = ["recency_days", "frequency", "monetary"]
+    logs = rfm.select("customer_id", "monetary", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in features])
+    if logs.isEmpty():
+        return logs.select("customer_id", F.lit(0).alias("segment"))
+    points = VectorAssembler(inputCols=[f"log_{c}" for c in features], outputCol="point").transform(logs)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
+    scaled = scaler.transform(points)
+    model = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="cluster").fit(scaled)
+    grouped = model.transform(scaled)
+    # One row per segment.
+    value = grouped.groupBy("cluster").agg(F.avg("monetary").alias("value"))
+    ranked = value.select("cluster", F.row_number().over(Window.orderBy(F.desc("value"), "cluster")).alias("segment"))
+    return grouped.join(F.broadcast(ranked), "cluster").select("customer_id", "segment")

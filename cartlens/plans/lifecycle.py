@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
 from cartlens.functions import sql_exprs as Q
+from cartlens.operators.scan import running_max_before
 from cartlens.plans.sales import with_sales
 
 
@@ -70,16 +71,12 @@ def late_lines(carts: DataFrame, max_late_seconds: int = 86400) -> DataFrame:
     """Lines created more than a day before the newest line delivered ahead of them.
 
     Ids rise in delivery order, so "ahead" is the running maximum of creation
-    times over smaller ids. The running maximum is computed without a global
-    window: ids are cut into ranges, each range takes the maximum of all
-    earlier ranges (a prefix over one row per range) and a running maximum
-    within itself.
+    times over smaller ids, found without a global window. Lines without an id
+    have no place in that order and are left out.
     """
-    from cartlens.operators.scan import running_max_before
-
     lines = (
         carts.select("id", C.parse_time("created_at").alias("created_at"))
-        .filter(F.col("created_at").isNotNull())
+        .dropna()
         .distinct()
     )
     ahead = running_max_before(lines, "id", "created_at", "ahead")

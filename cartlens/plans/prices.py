@@ -10,7 +10,7 @@ execution splits that product's partition across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
@@ -72,43 +72,59 @@ def sales_at_effective_price(sales: DataFrame, intervals: DataFrame) -> DataFram
     )
 
 
+def _month(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def price_change_impact(priced_sales: DataFrame, intervals: DataFrame, days: int = 180) -> DataFrame:
-    """Units, revenue and buyers in the ``days`` before and after each price change."""
+    """Units, revenue and buyers in the ``days`` before and after each price change.
+
+    A change is listed under each month that its window touches and meets only
+    the sales of its product in those months, so a product with many sales and
+    changes is spread over months and sales far from a change are never compared
+    with it. Sales are summed per buyer first, which also counts the buyers.
+    """
+    change = ["ch_product", "change_day", "old_price", "new_price"]
+    window = F.sequence(_month(F.date_sub("change_day", days)), _month(F.date_add("change_day", days - 1)))
     changes = intervals.filter(~F.col("is_first")).select(
         F.col("product_id").alias("ch_product"),
         F.col("valid_from").alias("change_day"),
         F.col("previous_price").alias("old_price"),
         F.col("price").alias("new_price"),
-    )
+    ).withColumn("ch_month", F.explode_outer(window))
     s = priced_sales.select("product_id", "customer_id", "sold_on", "quantity", "revenue")
     cond = (
         (F.col("product_id") == F.col("ch_product"))
+        & (_month(F.col("sold_on")) == F.col("ch_month"))
         & (F.col("sold_on") >= F.date_sub("change_day", days))
         & (F.col("sold_on") < F.date_add("change_day", days))
     )
-    joined = changes.join(s, cond, "left")
     before = F.col("sold_on") < F.col("change_day")
     after = F.col("sold_on") >= F.col("change_day")
-    agg = joined.groupBy("ch_product", "change_day", "old_price", "new_price").agg(
+    per_buyer = changes.join(s, cond, "left").groupBy(*change, "customer_id").agg(
         F.sum(F.when(before, F.col("quantity"))).alias("units_before"),
         F.sum(F.when(after, F.col("quantity"))).alias("units_after"),
         F.sum(F.when(before, F.col("revenue"))).alias("revenue_before"),
         F.sum(F.when(after, F.col("revenue"))).alias("revenue_after"),
-        F.count_distinct(F.when(before, F.col("customer_id"))).alias("buyers_before"),
-        F.count_distinct(F.when(after, F.col("customer_id"))).alias("buyers_after"),
+        F.max(before).alias("bought_before"),
+        F.max(after).alias("bought_after"),
     )
-    zero = F.lit(0)
-    return agg.select(
-        F.col("ch_product").alias("product_id"),
-        F.col("change_day").alias("valid_from"),
-        "old_price",
-        "new_price",
-        F.coalesce("units_before", zero).cast("bigint").alias("units_before"),
-        F.coalesce("units_after", zero).cast("bigint").alias("units_after"),
-        F.coalesce("revenue_before", zero).cast("decimal(38,2)").alias("revenue_before"),
-        F.coalesce("revenue_after", zero).cast("decimal(38,2)").alias("revenue_after"),
-        F.col("buyers_before").cast("bigint"),
-        F.col("buyers_after").cast("bigint"),
+    buyer = F.col("customer_id").isNotNull()
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    return (
+        per_buyer.groupBy(*change)
+        .agg(
+            total("units_before", "bigint"),
+            total("units_after", "bigint"),
+            total("revenue_before", "decimal(38,2)"),
+            total("revenue_after", "decimal(38,2)"),
+            F.count_if(buyer & F.col("bought_before")).alias("buyers_before"),
+            F.count_if(buyer & F.col("bought_after")).alias("buyers_after"),
+        )
+        .withColumnsRenamed({"ch_product": "product_id", "change_day": "valid_from"})
     )
 
 

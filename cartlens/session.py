@@ -9,6 +9,7 @@ warehouse.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,3 +51,11 @@ def output_root(spark: SparkSession) -> str:
 def new_run_folder(root: str, name: str) -> str:
     """A fresh folder name for one run of a job under ``root``."""
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(root: str, name: str, source: str) -> str:
+    """The folder in which job ``name`` keeps its table and progress for the feeds at ``source``.
+
+    It is the same for every run, so a job started again continues where it stopped.
+    """
+    return f"{root.rstrip('/')}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"

@@ -170,6 +170,14 @@ def read_published(spark: SparkSession, root: str, table: str, version: str | No
     return spark.read.parquet(version_path(root, v, table))
 
 
+def read_version(spark: SparkSession, root: str, version: str | None = None) -> dict[str, DataFrame]:
+    """All tables of the latest committed version (or the one given), so they belong together."""
+    v = version or latest_version(spark, root)
+    if v is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return {r["table_name"]: read_published(spark, root, r["table_name"], v) for r in published_counts(spark, root, v).collect()}
+
+
 def published_counts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """Table names and row counts recorded for a committed version."""
     v = version or latest_version(spark, root)
@@ -191,32 +199,26 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(changes.select(*target.columns))
 
 
-# Declared warehouse tables: name, columns and the column that partitions them by time.
+# Declared warehouse tables and their columns.
+TEXT_LENGTH = 50
+_TEXT = f"VARCHAR({TEXT_LENGTH})"
 WAREHOUSE_TABLES = {
-    "product": (
-        "id BIGINT, customer_id BIGINT, name STRING, sku STRING, create_time TIMESTAMP, year INT",
-        "year",
-    ),
+    "product": f"id BIGINT, customer_id BIGINT, name {_TEXT}, sku {_TEXT}, create_time TIMESTAMP",
     "product_variation": (
-        "id BIGINT, cart_id BIGINT, product_id BIGINT, customer_id BIGINT, price INT, decimal_part INT, "
-        "sku STRING, create_time TIMESTAMP, year INT",
-        "year",
+        f"id BIGINT, product_id BIGINT, customer_id BIGINT, price INT, decimal_part INT, sku {_TEXT}, create_time TIMESTAMP"
     ),
-    "customer": ("id BIGINT, name STRING, create_time TIMESTAMP, year INT", "year"),
+    "customer": f"id BIGINT, name {_TEXT}, create_time TIMESTAMP",
     "cart": (
         "id BIGINT, product_variation_id BIGINT, customer_id BIGINT, quantity INT, "
-        "create_time TIMESTAMP, delete_time TIMESTAMP, year INT",
-        "year",
+        "create_time TIMESTAMP, delete_time TIMESTAMP"
     ),
 }
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str) -> list[str]:
     """Create the database and its four typed tables if missing; existing data is left alone."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}'")
-    for name, (columns, part) in WAREHOUSE_TABLES.items():
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
-            f"PARTITIONED BY ({part}) LOCATION '{location.rstrip('/')}/{name}'"
-        )
+    root = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
+    for name, columns in WAREHOUSE_TABLES.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet LOCATION '{root}/{name}'")
     return [f"{database}.{name}" for name in WAREHOUSE_TABLES]

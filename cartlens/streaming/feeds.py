@@ -117,13 +117,16 @@ def key_bucket(col: str, buckets: int = 64) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets))
 
 
+def append_rows(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append every row of the stream to the Parquet table at ``path`` once."""
+    prefer_rocksdb(rows.sparkSession)
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+    run_until_caught_up(writer, checkpoint)
+
+
 def ingest_distinct(lines: DataFrame, path: str, checkpoint: str) -> None:
     """Append each distinct row of the stream to the Parquet table at ``path`` once."""
-    prefer_rocksdb(lines.sparkSession)
-    writer = lines.dropDuplicates().writeStream.outputMode("append").format("parquet").option(
-        "path", path
-    )
-    run_until_caught_up(writer, checkpoint)
+    append_rows(lines.dropDuplicates(), path, checkpoint)
 
 
 def hourly_sales(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -233,6 +236,20 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame, path: str,
     run_until_caught_up(writer, checkpoint)
 
 
+def ordered_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Cart lines matched with their orders while both streams arrive, in either order.
+
+    Versions of a line that differ in product, customer or quantity each match
+    once. Unmatched rows of both sides wait in the state store for as long as it
+    takes, since an order may follow its lines by months.
+    """
+    versions = lines.select(F.col("id").alias("cart_id"), "product_id", "customer_id", "quantity").dropDuplicates()
+    known = orders.filter(F.col("order_id").isNotNull())
+    return known.join(versions, "cart_id").select(
+        "order_id", "cart_id", "product_id", "customer_id", "quantity", "ordered_at"
+    )
+
+
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """Running rating counts per movie and decade of rating, repeats counted once."""
     events = ratings.filter(F.col("rating").isNotNull()).dropDuplicates()
@@ -280,3 +297,9 @@ STREAM_MOVIE_RATING_COUNTS_SQL = """
 SELECT movie_id, CAST(floor(year(rated_at) / 10) * 10 AS INTEGER) AS decade, count(*) AS ratings
 FROM (SELECT DISTINCT * FROM ratings WHERE rating IS NOT NULL) GROUP BY 1, 2
 """
+
+STREAM_ORDERED_LINES_SQL = """
+SELECT o.order_id, o.cart_id, l.product_id, l.customer_id, l.quantity, o.ordered_at
+FROM order_lines o JOIN (SELECT DISTINCT id, product_id, customer_id, quantity FROM carts) l ON l.id = o.cart_id
+WHERE o.order_id IS NOT NULL
+"""

@@ -112,3 +112,12 @@ def test_family_itemsets_match_brute_force(spark):
     want = {c: v for c, v in counts.items() if v >= 0.001 * n}
     got = {tuple(r.items): r.baskets for r in jobs.frequent_family_itemsets(spark, folder).collect()}
     assert got == want
+
+
+def test_a_basket_of_thousands_gives_every_pair_once(spark):
+    # Made-up baskets: one of 3,000 products and one of three.
+    large = spark.range(3000).selectExpr("1L AS customer_id", "DATE'2024-01-01' AS sold_on", "id AS product_id")
+    small = spark.range(3).selectExpr("2L AS customer_id", "DATE'2024-01-01' AS sold_on", "id AS product_id")
+    pairs = G.product_pairs(large.union(small))
+    total = pairs.selectExpr("count(*) AS n", "sum(baskets) AS b", "count_if(baskets = 2) AS both").first()
+    assert (total.n, total.b, total.both) == (3000 * 2999 // 2, 3000 * 2999 // 2 + 3, 3)

@@ -60,7 +60,7 @@ def test_upsert_replaces_adds_and_refuses_repeated_keys(spark):
 def test_create_warehouse_is_idempotent(spark, tmp_path):
     location = str(tmp_path / "wh")
     names = W.create_warehouse(spark, "shop_test", location)
-    spark.sql("INSERT INTO shop_test.customer VALUES (1, 'Ann', TIMESTAMP '2021-01-01 00:00:00', 2021)")
+    spark.sql("INSERT INTO shop_test.customer VALUES (1, 'Ann', TIMESTAMP '2021-01-01 00:00:00')")
     assert W.create_warehouse(spark, "shop_test", location) == names
     assert spark.table("shop_test.customer").count() == 1
     assert {t.name for t in spark.catalog.listTables("shop_test")} == {"product", "product_variation", "customer", "cart"}

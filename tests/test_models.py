@@ -100,3 +100,28 @@ def test_churn_model_on_made_up_sales(spark):
     m = out.merge(feats, on="customer_id")
     assert m.churned.nunique() == 2
     assert _auc(m.churned, m.churn_probability) >= _auc(m.churned, m.recency_days) - 0.02
+
+
+def test_behaviour_segments_are_tight_and_ordered_by_value(spark, folder):
+    rfm = jobs.customer_rfm(spark, folder).toPandas()
+    found = jobs.customer_behaviour_segments(spark, folder).toPandas().merge(rfm, on="customer_id")
+    assert len(found) == len(rfm) and set(found.segment) == {1, 2, 3, 4, 5}
+    assert found.groupby("segment").monetary.apply(lambda m: m.astype(float).mean()).is_monotonic_decreasing
+    x = np.log1p(found[["recency_days", "frequency", "monetary"]].astype(float))
+    x = (x - x.mean()) / x.std(ddof=0)
+
+    def spread(groups):
+        return ((x - x.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
+
+    rank = found.assign(m=found.monetary.astype(float)).sort_values(["m", "customer_id"]).index
+    by_value = pd.Series(np.arange(len(found)) * 5 // len(found), index=rank).sort_index().to_numpy()
+    assert spread(found.segment.to_numpy()) <= 0.75 * spread(by_value)
+    assert (found.groupby(["recency_days", "frequency", "monetary"]).segment.nunique() == 1).all()
+
+
+def test_behaviour_segments_of_few_and_no_customers(spark):
+    schema = "customer_id BIGINT, recency_days INT, frequency BIGINT, monetary DECIMAL(38,2)"
+    rows = spark.createDataFrame([(1, 3, 2, 10), (2, 3, 2, 10), (3, 90, 1, 500)], "customer_id BIGINT, r INT, f INT, m INT")
+    rows = rows.selectExpr("customer_id", "r AS recency_days", "f AS frequency", "CAST(m AS DECIMAL(38,2)) AS monetary")
+    assert {r.customer_id: r.segment for r in ML.behaviour_segments(rows).collect()} == {1: 2, 2: 2, 3: 1}
+    assert ML.behaviour_segments(spark.createDataFrame([], schema)).collect() == []

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from cartlens.operators.dedup import conflicting_rows, consistent_rows, key_violations
 from cartlens.operators.keys import sequential_ids
 from cartlens.operators.scan import running_max_before
@@ -14,17 +16,25 @@ def test_sequential_ids_are_gap_free_in_order(spark):
     ids = rng.sample(range(1, 10**12), 500) + [None, None]
     rows = [(i, rng.randint(0, 3)) for i in ids]
     df = spark.createDataFrame(rows, "k long, v int").repartition(7)
-    for ranges in (1, 3, 16):
-        out = sequential_ids(df, ["k", "v"], id_col="n", ranges=ranges).collect()
+    for partitions in (None, 1, 3, 16):
+        out = sequential_ids(df, ["k", "v"], id_col="n", partitions=partitions).collect()
         got = sorted((r.n, r.k, r.v) for r in out)
         assert [g[0] for g in got] == list(range(1, len(rows) + 1))
         want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
         assert [(g[1], g[2]) for g in got] == want
 
 
+def test_sequential_ids_split_a_hot_first_column(spark):
+    # Made-up rows: every first value is NULL or 7, so only the second column can spread them.
+    df = spark.range(4000, numPartitions=5).selectExpr("if(id % 4 = 0, null, 7) AS k", "id AS v")
+    out = sequential_ids(df, ["k", "v"], id_col="n", partitions=8)
+    assert [r.n for r in out.orderBy(F.col("k").asc_nulls_first(), "v").collect()] == list(range(1, 4001))
+    assert out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+
+
 def test_sequential_ids_plan_has_no_single_partition_window(spark):
     df = spark.range(1000).withColumnRenamed("id", "k")
-    plan = sequential_ids(df, ["k"], id_col="n", ranges=4)._jdf.queryExecution().executedPlan().toString()
+    plan = sequential_ids(df, ["k"], id_col="n", partitions=4)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 
@@ -44,7 +54,7 @@ def test_running_max_before_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(rng.randint(1, 300), rng.randint(0, 10_000)) for _ in range(600)]
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {(r.k, r.v, r.m) for r in running_max_before(df, "k", "v", "m", ranges=5).collect()}
+    got = {(r.k, r.v, r.m) for r in running_max_before(df, "k", "v", "m", partitions=5).collect()}
     want = set()
     for k, v in rows:
         before = [w for kk, w in rows if kk < k]
@@ -54,7 +64,6 @@ def test_running_max_before_matches_brute_force(spark):
 
 def test_next_in_group_matches_lead_with_a_hot_key(spark):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     from cartlens.operators.scan import next_in_group
 

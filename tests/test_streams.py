@@ -6,6 +6,7 @@ import os
 import shutil
 
 import frames
+from cartlens import jobs
 from cartlens.plans import pipeline as P
 from cartlens.plans.customers import CUSTOMER_UPSERT_MERGE_SQL
 from cartlens.sources.feeds import read_feed
@@ -56,19 +57,32 @@ def test_customer_changes_in_any_order(spark, tmp_path):
     frames.assert_same(S.read_merged(spark, out).select("id", "name", "created_at"), con, CUSTOMER_UPSERT_MERGE_SQL)
 
 
-def test_incremental_load_survives_a_stop(spark, tmp_path):
+def test_jobs_continue_after_new_files_arrive(spark, tmp_path):
+    """Copies and conflicts of one id lie in different files, since the rows are dealt at random."""
     folder = frames.data_dir("odd")
     con = frames.duck(folder)
-    carts = read_feed(spark, folder, "carts")
-    batches = P.id_range_batches(carts, 5)
-    root = str(tmp_path / "warehouse")
-    # Load the first two batches, stop, then run the whole list again.
-    P.incremental_cart_load(spark, root, batches[:2])
-    got = P.incremental_cart_load(spark, root, batches)
-    frames.assert_same(got, con, P.CART_INCREMENTAL_LOAD_SQL)
-    # A second split of the same feed loads the same table.
-    other = P.incremental_cart_load(spark, str(tmp_path / "other"), P.id_range_batches(carts, 2))
-    frames.assert_same(other, con, P.CART_INCREMENTAL_LOAD_SQL)
+    feeds = tmp_path / "feeds"
+    names = {"carts": 4, "order_lines": 3, "customer_updates": 2, "ratings": 2}
+    for name, parts in names.items():
+        _split_feed(spark, folder, name, str(tmp_path / "all" / name), parts)
+        os.makedirs(feeds / f"{name}.parquet")
+    for name in ("products", "customers", "movies"):
+        read_feed(spark, folder, name).write.parquet(str(feeds / f"{name}.parquet"))
+    cases = {
+        "cart_incremental_load": P.CART_INCREMENTAL_LOAD_SQL,
+        "stream_ordered_lines": S.STREAM_ORDERED_LINES_SQL,
+        "stream_open_cart_contents": S.STREAM_OPEN_CART_CONTENTS_SQL,
+        "stream_customer_changes": CUSTOMER_UPSERT_MERGE_SQL,
+        "stream_movie_rating_counts": S.STREAM_MOVIE_RATING_COUNTS_SQL,
+    }
+    for drop in (slice(0, 1), slice(1, None)):
+        for name in names:
+            files = sorted(f for f in os.listdir(tmp_path / "all" / name) if f.endswith(".parquet"))
+            for f in files[drop]:
+                shutil.copy(tmp_path / "all" / name / f, feeds / f"{name}.parquet" / f)
+        results = {job: getattr(jobs, job)(spark, str(feeds)) for job in cases}
+    for job, sql in cases.items():
+        frames.assert_same(results[job], con, sql)
 
 
 def test_warehouse_load_refuses_repeated_keys_and_writes_nothing(spark, tmp_path):
