@@ -26,9 +26,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group.
+
+    A row delivered more than once stays once. Rows without an id go only if they
+    repeat another one in full.
+    """
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    first = docs.join(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    # Few ids repeat, so the texts of all others need not be shuffled to compare them.
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again"))
+    same = F.col("doc_id").eqNullSafe(F.col("again"))
+    once = first.join(repeated, same, "left_anti")
+    return once.unionByName(first.join(repeated, same, "left_semi").dropDuplicates())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
