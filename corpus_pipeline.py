@@ -28,16 +28,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    A row delivered more than once stays once. Rows without an id go only if they
-    repeat another one in full.
+    A row delivered more than once stays once. Different texts under one id go
+    only if all of them belong to groups with a smaller id, and rows without an
+    id only if they repeat another one in full.
     """
-    groups = simhash.near_duplicates(docs)
-    first = docs.join(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
-    # Few ids repeat, so the texts of all others need not be shuffled to compare them.
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("again"))
-    same = F.col("doc_id").eqNullSafe(F.col("again"))
-    once = first.join(repeated, same, "left_anti")
-    return once.unionByName(first.join(repeated, same, "left_semi").dropDuplicates())
+    per_id = simhash.near_duplicates(docs).groupBy(F.col("id").alias("__id")).agg(
+        F.bool_and(F.col("id") != F.col("component_id")).alias("__copy"), (F.count("*") > 1).alias("__repeated")
+    )
+    marked = docs.join(per_id.filter("__copy OR __repeated"), F.col("doc_id") == F.col("__id"), "left")
+    kept = marked.filter("__copy IS NULL OR NOT __copy")
+    # Few rows can repeat another one; the rest need no comparison.
+    single = F.col("doc_id").isNotNull() & ~F.coalesce("__repeated", F.lit(False))
+    return kept.filter(single).select(docs.columns).unionByName(kept.filter(~single).select(docs.columns).dropDuplicates())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

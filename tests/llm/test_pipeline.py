@@ -65,9 +65,10 @@ def test_shared_lines_stay_in_one_document(spark, folder):
 def test_one_document_of_each_group_stays(spark, folder):
     text, other = prose(400), prose(400)
     rows = [(5, text), (3, text), (8, text + " end"), (4, other), (4, other), (None, other), (None, other), *ODD]
+    rows += [(9, text), (9, prose(400))]  # two texts under one id, one of them found nowhere else
     kept = STAGES["simhash_dedup"](spark, table(spark, rows), folder)
     # 900 and 901 have no words and form a group.
-    assert found(kept) == [3, 4, 900, 902, None, None]
+    assert found(kept) == [3, 4, 9, 9, 900, 902, None, None]
 
 
 def test_documents_quoting_the_benchmark_go(spark, folder):
