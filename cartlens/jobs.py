@@ -29,7 +29,8 @@ from cartlens.plans import pipeline as P
 from cartlens.plans import prices as PR
 from cartlens.plans import reports as R
 from cartlens.plans.sales import sales_lines as _sales_lines
-from cartlens.session import checkpoint_dir, job_folder, output_root
+from cartlens.session import checkpoint_dir, job_folder, new_run_folder, output_root
+from cartlens.sources import archives as AR
 from cartlens.sources import jdbc
 from cartlens.sources import warehouse as W
 from cartlens.sources.csv_io import read_csv, write_csv
@@ -408,26 +409,33 @@ def customer_scd2_history(spark: SparkSession, base: str, batches: int = 2) -> D
 
     The loaded customers form the first version; the change feed is applied in
     ``batches`` slices of change id, each adding versions and closing earlier
-    ones, and each result is published as a new version of the table.
+    ones. A slice writes only the versions of the customers it changes.
     """
     customers = read_feed(spark, base, "customers")
     updates = read_feed(spark, base, "customer_updates")
-    root = _out(spark, "customer_history")
-    history = CU.scd2_history(customers, updates.limit(0))
+    root = new_run_folder(output_root(spark), "customer_history")
+    W.publish_state(CU.scd2_history(customers, updates.limit(0)), root, 0)
     bounds = updates.agg(F.min("change_id").alias("lo"), F.max("change_id").alias("hi")).first()
     slices = []
     if bounds["lo"] is not None:
         lo, hi = int(bounds["lo"]), int(bounds["hi"])
         width = (hi - lo) // batches + 1
         slices = [(lo + i * width, lo + (i + 1) * width) for i in range(batches)]
-    for a, b in slices or [(0, 0)]:
+    for i, (a, b) in enumerate(slices):
         batch = updates.filter((F.col("change_id") >= a) & (F.col("change_id") < b))
-        version = W.new_version()
-        path = W.version_path(root, version, "history")
-        CU.scd2_merge(history, batch).write.mode("overwrite").parquet(path)
-        history = spark.read.parquet(path)
-        W.commit_version(spark, root, version, {"history": history.count()})
-    return W.read_published(spark, root, "history")
+        changed = CU.scd2_changes(W.read_current(spark, root, CU.VERSION_KEYS), batch)
+        W.append_changes(changed, root, i, CU.VERSION_KEYS)
+    return W.read_current(spark, root, CU.VERSION_KEYS)
+
+
+def customer_table_restore(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the customer table from the archived exports and the change feed, and store it."""
+    files = AR.landed_files(read_feed(spark, base, "archive_files"))
+    exports = AR.exported_rows(AR.zip_members(files)).filter(F.col("error").isNull())
+    dated = exports.join(files.select("path", "modification_time"), "path")
+    path = _out(spark, "restored_customers")
+    CU.restore_customers(dated, read_feed(spark, base, "customer_updates")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def customer_snapshot_as_of(spark: SparkSession, base: str, as_of: str = "2024-11-01 00:00:00") -> DataFrame:
@@ -538,7 +546,7 @@ def download_file_names(spark: SparkSession, base: str) -> DataFrame:
 def _stream_folders(spark: SparkSession, name: str, base: str) -> tuple[str, str]:
     """Table and progress of a stream job, side by side, found again by its next run."""
     root = job_folder(output_root(spark), name, base)
-    return f"{root}/table", f"{root}/progress"
+    return f"{root}/rows", f"{root}/offsets"
 
 
 def stream_cart_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -553,24 +561,24 @@ def stream_hourly_sales(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_hourly_sales", base)
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
     result = S.hourly_sales(lines, read_feed(spark, base, "products"), read_feed(spark, base, "customers"))
-    S.run_update(result, out, ckpt, ["window_start"], S.hour_partition())
-    return S.read_merged(spark, out)
+    S.run_update(result, out, ckpt, ["window_start"])
+    return W.read_current(spark, out, ["window_start"])
 
 
 def stream_cart_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Shopping sessions per customer maintained from the cart stream."""
     out, ckpt = _stream_folders(spark, "stream_cart_sessions", base)
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
-    S.run_complete(S.cart_sessions(lines), out, ckpt)
-    return spark.read.parquet(out)
+    S.keep_sessions(lines, out, ckpt)
+    return W.read_current(spark, out, S.SESSION_KEYS)
 
 
 def stream_open_cart_contents(spark: SparkSession, base: str) -> DataFrame:
     """Open cart lines and units per customer maintained from the cart stream."""
     out, ckpt = _stream_folders(spark, "stream_open_cart_contents", base)
     lines = S.read_feed_stream(spark, S.feed_source(base, "carts"), "carts")
-    S.run_update(S.open_cart_contents(lines), out, ckpt, ["customer_id"], S.key_bucket("customer_id"))
-    return S.read_merged(spark, out)
+    S.run_update(S.open_cart_contents(lines), out, ckpt, ["customer_id"])
+    return W.read_current(spark, out, ["customer_id"])
 
 
 def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
@@ -578,7 +586,7 @@ def stream_customer_changes(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_customer_changes", base)
     changes = S.read_feed_stream(spark, S.feed_source(base, "customer_updates"), "customer_updates")
     S.apply_customer_changes(read_feed(spark, base, "customers"), changes, out, ckpt)
-    return S.read_merged(spark, out).select("id", "name", "created_at")
+    return W.read_current(spark, out, ["id"])
 
 
 def stream_ordered_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -594,8 +602,8 @@ def stream_movie_rating_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rating counts per movie and decade maintained from the rating stream."""
     out, ckpt = _stream_folders(spark, "stream_movie_rating_counts", base)
     ratings = S.read_feed_stream(spark, S.feed_source(base, "ratings"), "ratings")
-    S.run_update(S.rating_counts(ratings), out, ckpt, ["movie_id", "decade"], F.col("decade"))
-    return S.read_merged(spark, out)
+    S.run_update(S.rating_counts(ratings), out, ckpt, ["movie_id", "decade"])
+    return W.read_current(spark, out, ["movie_id", "decade"])
 
 
 # --- Co-purchase graph and basket mining ---------------------------------------------------

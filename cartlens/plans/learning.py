@@ -31,13 +31,16 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.keys import sequential_ids
 from cartlens.plans.movies import latest_ratings
+from cartlens.session import checkpoint_dir
 
 RATING_MIN, RATING_MAX = 0.5, 5.0
 
 
 def rating_split(ratings: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     """Current ratings before ``cutoff`` (training) and the later ones of known users and movies."""
-    current = latest_ratings(ratings)
+    checkpoint_dir(ratings.sparkSession)
+    # Every step of a model reads the ratings again.
+    current = latest_ratings(ratings).checkpoint()
     at = F.lit(cutoff).cast("timestamp")
     train = current.filter(F.col("rated_at") < at)
     later = current.filter(F.col("rated_at") >= at)

@@ -10,6 +10,8 @@
   and records the version in a commit log only after all of them are complete
   and checked. Readers resolve the latest committed version once, so they see
   either the old set of tables or the new one, never a mix.
+* Tables that change batch by batch store only the changed rows of each batch,
+  and the whole table from time to time. Readers take the newest row per key.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.session import checkpoint_dir
-
 PARTITION_GRAINS = {"year": ["year"], "month": ["year", "month"]}
 
 
@@ -104,60 +104,64 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_partitions(
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    part: str,
-    keep=None,
-) -> None:
-    """Merge ``updates`` by ``keys`` into the table at ``path``, rewriting touched partitions only.
-
-    The table is partitioned by column ``part``, which ``updates`` carries. In
-    every partition that ``updates`` touches, rows with an updated key are
-    replaced by the update; where ``keep`` is false for it, the row is marked
-    as ``removed`` and stays behind, so that a partition losing its last row is
-    rewritten like any other. :func:`read_merged` leaves such rows out. Other
-    partitions are left as they are. Replaying the same updates gives the same
-    table, so a retried micro-batch is harmless.
+def publish_state(rows: DataFrame, root: str, batches: int) -> None:
+    """Store ``rows`` as the state of the changed table at ``root`` after its first ``batches`` batches."""
+    spark = rows.sparkSession
+    version = _state_version(batches)
+    if latest_version(spark, root, version) == version:
+        return  # a retried batch: this state is complete, and readers may be using it
+    path = version_path(root, version, "rows")
+    rows.write.mode("overwrite").parquet(path)
+    commit_version(spark, root, version, {"rows": spark.read.parquet(path).count()})
+
+
+def append_changes(rows: DataFrame, root: str, batch: int, keys: list[str], publish_every: int = 50) -> None:
+    """Add batch number ``batch`` (from 0) of changed rows to the table at ``root``.
+
+    Each row replaces the earlier one of the same ``keys``, or deletes it where a
+    BOOLEAN column ``removed`` is true. Only the changed rows are written, in a
+    folder of their own, so a retried batch replaces itself and a stop at any
+    point leaves the earlier rows whole. Every ``publish_every`` batches the whole
+    table is stored anew, so that readers have few batches to apply.
     """
-    spark = updates.sparkSession
-    checkpoint_dir(spark)
-    # Computed once: a streaming micro-batch would otherwise rerun for every read below.
-    updates = updates.checkpoint()
-    touched = [r[0] for r in updates.select(part).distinct().collect()]
-    existing = read_if_exists(spark, path)
-    gone = F.lit(False) if keep is None else ~F.coalesce(keep, F.lit(False))
-    new_rows = updates.withColumn("removed", gone)
-    if existing is not None:
-        current = existing.filter(F.col(part).isin(touched))
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(new_rows.select(*existing.columns))
-    else:
-        merged = new_rows
-    # Materialise before writing: the write replaces files the merge has read.
-    merged = merged.checkpoint()
-    (
-        merged.hint("rebalance", part).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a table kept by :func:`merge_partitions`."""
-    return spark.read.parquet(path).filter(~F.col("removed")).drop("removed")
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The latest committed version under ``root``, or None before the first commit."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/commits")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    if "removed" not in rows.columns:
+        rows = rows.withColumn("removed", F.lit(False))
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/changes/batch={batch}")
+    if (batch + 1) % publish_every == 0:
+        publish_state(read_current(rows.sparkSession, root, keys, batch + 1), root, batch + 1)
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str], batches: int | None = None) -> DataFrame | None:
+    """The rows of a table kept by :func:`append_changes`, after all or its first ``batches`` batches.
+
+    None when nothing has been written yet.
+    """
+    version = latest_version(spark, root, None if batches is None else _state_version(batches))
+    stored = None if version is None else spark.read.parquet(version_path(root, version, "rows"))
+    changes = read_if_exists(spark, f"{root.rstrip('/')}/changes")
+    if changes is None:
+        return stored
+    recent = changes.filter(F.col("batch") >= int(version or 0))
+    if batches is not None:
+        recent = recent.filter(F.col("batch") < batches)
+    if stored is not None:
+        recent = recent.unionByName(stored.withColumns({"removed": F.lit(False), "batch": F.lit(-1)}))
+    values = [c for c in recent.columns if c not in (*keys, "batch", "removed")]
+    newest = recent.groupBy(*keys).agg(F.max_by(F.struct("removed", *values), "batch").alias("newest"))
+    return newest.filter(~F.col("newest.removed")).select(*keys, *[F.col("newest")[c].alias(c) for c in values])
+
+
+def _state_version(batches: int) -> str:
+    return f"{batches:012d}"
+
+
+def latest_version(spark: SparkSession, root: str, upto: str | None = None) -> str | None:
+    """The latest committed version under ``root`` (up to ``upto``), or None before the first commit."""
+    log = read_if_exists(spark, f"{root.rstrip('/')}/commits")
+    if log is None:
+        return None
+    if upto is not None:
+        log = log.filter(F.col("version") <= upto)
     row = log.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 

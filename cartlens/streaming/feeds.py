@@ -8,11 +8,11 @@ or repeating input:
 * ingestion appends to a Parquet table through the file sink, whose commit log
   makes each micro-batch land exactly once;
 * running totals keep their groups in the state store and run in update mode:
-  each micro-batch merges only the groups it changed into the partitions of
-  the result table they belong to, so a replayed batch rewrites the same rows
-  and a batch costs in proportion to its changes;
-* sessions need the complete output mode (session windows have no update
-  mode), so each micro-batch rewrites the session table.
+  each micro-batch writes only the groups it changed, to a folder of its own,
+  so a replayed batch replaces itself and a batch writes in proportion to its
+  changes;
+* sessions are merged batch by batch: new lines meet only the stored sessions
+  of their customers.
 
 Repeated deliveries are dropped with streaming ``dropDuplicates`` over the full
 row, which remembers every distinct row in the state store; a copy arriving
@@ -24,17 +24,19 @@ select when the session has not chosen a provider.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
 from cartlens.functions import sql_exprs as Q
+from cartlens.session import checkpoint_dir
 from cartlens.sources import warehouse as W
 from cartlens.sources.feeds import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
+SESSION_KEYS = ["customer_id", "session_start"]
 
 
 def prefer_rocksdb(spark: SparkSession) -> None:
@@ -70,51 +72,19 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def run_complete(result: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a stateful aggregation, rewriting ``path`` with its complete result per batch."""
-    prefer_rocksdb(result.sparkSession)
-    writer = result.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(path))
-    run_until_caught_up(writer, checkpoint)
-
-
-def run_update(
-    result: DataFrame, path: str, checkpoint: str, keys: list[str], part: Column, keep: Column | None = None
-) -> None:
-    """Run a stateful aggregation in update mode, merging changed groups into ``path``.
+def run_update(result: DataFrame, path: str, checkpoint: str, keys: list[str]) -> None:
+    """Run a stateful aggregation in update mode, adding changed groups to the table at ``path``.
 
     Each micro-batch carries only the groups it changed, with their current
-    totals; they replace their rows in the partitions (``part``) they touch,
-    so a batch costs in proportion to what it changed, not to the whole table.
+    totals, and only these are written. :func:`cartlens.sources.warehouse.read_current`
+    reads the table.
     """
     prefer_rocksdb(result.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        W.merge_partitions(batch.withColumn("part", part), path, keys, "part", keep)
-
-    writer = result.writeStream.outputMode("update").foreachBatch(write)
-    run_until_caught_up(writer, checkpoint)
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """A table kept by :func:`run_update`, without its partition column."""
-    return W.read_merged(spark, path).drop("part")
+        W.append_changes(batch, path, batch_id, keys)
 
-
-def hour_partition() -> Column:
-    """Year of an hourly window, the partition of hourly totals (8,784 hours at most)."""
-    return F.year("window_start")
-
-
-def key_bucket(col: str, buckets: int = 64) -> Column:
-    """A fixed hash bucket of a key, the partition of per-key tables."""
-    return F.pmod(F.xxhash64(col), F.lit(buckets))
+    run_until_caught_up(result.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def append_rows(rows: DataFrame, path: str, checkpoint: str) -> None:
@@ -158,19 +128,10 @@ def hourly_sales(lines: DataFrame, products: DataFrame, customers: DataFrame) ->
     )
 
 
-def cart_sessions(lines: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per customer: runs of lines whose gaps are at most ``gap``.
-
-    Session windows merge as lines arrive, so a late line joins, or bridges,
-    the sessions its time places it in.
-    """
-    timed = (
-        lines.dropDuplicates()
-        .withColumn("t", C.parse_time("created_at"))
-        .filter(F.col("customer_id").isNotNull() & F.col("t").isNotNull())
-    )
+def line_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per customer: runs of lines (``customer_id``, ``t``, ``quantity``) whose gaps are at most ``gap_minutes``."""
     return (
-        timed.groupBy("customer_id", F.session_window("t", gap))
+        lines.groupBy("customer_id", F.session_window("t", f"{gap_minutes} minutes"))
         .agg(
             F.min("t").alias("session_start"),
             F.max("t").alias("session_end"),
@@ -181,6 +142,62 @@ def cart_sessions(lines: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     )
 
 
+def merge_sessions(stored: DataFrame, new: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """What ``new`` sessions change in the ``stored`` ones: the sessions they start, extend or bridge.
+
+    A stored session that is now part of one with an earlier start comes back as ``removed``.
+    """
+    touched = stored.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+    spans = touched.withColumn("stored_start", F.col("session_start")).unionByName(
+        new.withColumn("stored_start", F.lit(None).cast("timestamp"))
+    )
+    # A session reaches as far as it lasts, and one gap more.
+    lasts = (F.unix_seconds("session_end") - F.unix_seconds("session_start")).cast("decimal(18,6)")
+    reach = F.make_interval(mins=F.lit(gap_minutes), secs=lasts)
+    merged = (
+        spans.groupBy("customer_id", F.session_window("session_start", reach))
+        .agg(
+            F.min("session_start").alias("start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            F.collect_list("stored_start").alias("parts"),
+            F.bool_or(F.col("stored_start").isNull()).alias("changed"),
+        )
+        .filter("changed")
+    )
+    starts = F.explode(F.array_union(F.array("start"), "parts")).alias("session_start")
+    return merged.select("customer_id", starts, "session_end", "lines", "units", "start").select(
+        "customer_id", "session_start", "session_end", "lines", "units",
+        (F.col("session_start") != F.col("start")).alias("removed"),
+    )
+
+
+def keep_sessions(lines: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep the shopping sessions of every customer current from the stream of cart lines.
+
+    Each micro-batch merges its new lines into the stored sessions of their
+    customers, so a late line joins, or bridges, the sessions its time places it in.
+    """
+    prefer_rocksdb(lines.sparkSession)
+    checkpoint_dir(lines.sparkSession)
+    timed = (
+        lines.dropDuplicates()
+        .select("customer_id", "quantity", C.parse_time("created_at").alias("t"))
+        .filter(F.col("customer_id").isNotNull() & F.col("t").isNotNull())
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Computed once: the merge reads the new sessions twice.
+        changed = line_sessions(batch).checkpoint()
+        stored = W.read_current(batch.sparkSession, path, SESSION_KEYS, batch_id)
+        if stored is not None:
+            changed = merge_sessions(stored, changed)
+        W.append_changes(changed, path, batch_id, SESSION_KEYS)
+
+    run_until_caught_up(timed.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+
+
 def open_cart_contents(lines: DataFrame) -> DataFrame:
     """Per customer: open lines (live, positive quantity) and their units."""
     open_lines = lines.dropDuplicates().filter(
@@ -202,38 +219,21 @@ def latest_customer_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes_into(customers: DataFrame, latest: DataFrame) -> DataFrame:
-    """The customer table with the winning changes applied."""
-    changed = latest.select("id", F.col("c.op").alias("op"), "c.name", "c.created_at")
-    untouched = customers.select("id", "name", "created_at").join(changed.select("id"), "id", "left_anti")
-    upserts = changed.filter(F.col("op") == "upsert").select("id", "name", "created_at")
-    return untouched.unionByName(upserts)
-
-
 def apply_customer_changes(customers: DataFrame, changes: DataFrame, path: str, checkpoint: str) -> None:
     """Continuously merge the change stream into the customer table at ``path``.
 
-    The table starts as the loaded customers, stored in hash buckets of id.
-    The state holds the winning change per id; each micro-batch merges the
-    ids it changed into their buckets (replacing upserts, dropping deletes),
-    so arrival order and replays do not matter.
+    The table starts as the loaded customers. The state holds the winning
+    change per id; each micro-batch writes the ids it changed, so arrival
+    order and replays do not matter.
     """
     spark = changes.sparkSession
     prefer_rocksdb(spark)
-    if W.read_if_exists(spark, path) is None:
-        base = customers.select("id", "name", "created_at").withColumn("part", key_bucket("id"))
-        base = base.withColumn("removed", F.lit(False))
-        base.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(path)
+    if W.latest_version(spark, path) is None:
+        W.publish_state(customers.select("id", "name", "created_at"), path, 0)
     latest = latest_customer_changes(changes).select(
-        "id", F.col("c.op").alias("op"), F.col("c.name").alias("name"), F.col("c.created_at").alias("created_at")
+        "id", "c.name", "c.created_at", (F.col("c.op") == "delete").alias("removed")
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("part", key_bucket("id"))
-        W.merge_partitions(updates, path, ["id"], "part", keep=F.col("op") == "upsert")
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write)
-    run_until_caught_up(writer, checkpoint)
+    run_update(latest, path, checkpoint, ["id"])
 
 
 def ordered_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

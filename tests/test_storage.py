@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.functions import columns as C
-from cartlens.plans import learning, mapping
+from cartlens.plans import customers, learning, mapping
 from cartlens.sources import archives, warehouse
+from cartlens.streaming.feeds import merge_sessions
 
 
 def test_prices_are_cut_not_rounded(spark):
@@ -21,14 +22,80 @@ def test_prices_are_cut_not_rounded(spark):
     assert got == cases
 
 
-def test_removing_the_only_row_of_a_partition(spark, tmp_path):
-    path = str(tmp_path / "merged")
-    rows = spark.createDataFrame([(1, "a", 0), (2, "b", 1)], "id BIGINT, name STRING, part INT")
-    warehouse.merge_partitions(rows, path, ["id"], "part")
-    gone = rows.filter("id = 2")
-    for _ in range(2):  # a replay changes nothing
-        warehouse.merge_partitions(gone, path, ["id"], "part", keep=F.lit(False))
-        assert [r.id for r in warehouse.read_merged(spark, path).collect()] == [1]
+def test_changes_replace_and_remove_rows_by_key(spark, tmp_path):
+    path = str(tmp_path / "changes")
+
+    def add(batch, rows):
+        df = spark.createDataFrame(rows, "id BIGINT, name STRING, removed BOOLEAN")
+        warehouse.append_changes(df, path, batch, ["id"], publish_every=2)
+
+    def names(batches=None):
+        return {r.id: r.name for r in warehouse.read_current(spark, path, ["id"], batches).collect()}
+
+    assert warehouse.read_current(spark, path, ["id"]) is None
+    add(0, [(1, "a", False), (2, "b", False), (None, "n", False)])
+    for _ in range(2):  # a retried batch changes nothing, although the state after it is stored
+        add(1, [(2, None, True), (1, None, False)])
+        assert names() == {1: None, None: "n"}
+    add(2, [(2, "back", False)])
+    assert names() == {1: None, None: "n", 2: "back"}
+    assert names(2) == {1: None, None: "n"}
+    assert names(1) == {1: "a", 2: "b", None: "n"}
+
+
+def test_sessions_bridged_by_late_lines(spark):
+    def sessions(*rows):
+        texts = spark.createDataFrame(rows, "customer_id BIGINT, s STRING, e STRING, lines BIGINT, units BIGINT")
+        return texts.select(
+            "customer_id", F.to_timestamp("s").alias("session_start"), F.to_timestamp("e").alias("session_end"), "lines", "units"
+        )
+
+    stored = sessions(
+        (1, "2024-01-01 10:00:00", "2024-01-01 10:10:00", 2, 3),
+        (1, "2024-01-01 11:00:00", "2024-01-01 11:20:00", 4, None),
+        (1, "2024-01-01 15:00:00", "2024-01-01 15:00:00", 1, 1),
+        (2, "2024-01-01 10:00:00", "2024-01-01 10:00:00", 1, 1),
+    )
+    # Exactly 30 minutes after the first session, and 20 before the second.
+    new = sessions((1, "2024-01-01 10:40:00", "2024-01-01 10:40:00", 1, 5))
+    got = {(r.customer_id, r.session_start.strftime("%H:%M"), r.removed): r for r in merge_sessions(stored, new).collect()}
+    assert set(got) == {(1, "10:00", False), (1, "11:00", True)}
+    whole = got[1, "10:00", False]
+    assert (whole.session_end.strftime("%H:%M"), whole.lines, whole.units) == ("11:20", 7, 8)
+
+
+def test_customers_restored_from_exports_and_changes(spark):
+    exports = spark.createDataFrame(
+        [
+            (1, "old", "2020-01-01", "b.zip", "x.csv", 1, "2024-01-01"),
+            (1, "new", None, "a.zip", "x.csv", 1, "2024-02-01"),
+            (2, "first line", None, "a.zip", "x.csv", 1, "2024-02-01"),
+            (2, None, None, "a.zip", "x.csv", 2, "2024-02-01"),
+            (3, "deleted later", None, "a.zip", "x.csv", 3, "2024-02-01"),
+            (4, "exported after the change", None, "a.zip", "x.csv", 4, "2024-02-01"),
+            (5, "same time", None, "a.zip", "x.csv", 5, "2024-02-01"),
+        ],
+        "id BIGINT, name STRING, created_at STRING, path STRING, member STRING, line INT, modification_time STRING",
+    )
+    for time in ("created_at", "modification_time"):
+        exports = exports.withColumn(time, F.col(time).cast("timestamp"))
+    changes = spark.createDataFrame(
+        [
+            (1, 3, " DELETE", None, None, "2024-03-01"),
+            (2, 4, "delete", None, None, "2024-01-15"),
+            (3, 5, "delete", None, None, "2024-02-01"),
+            (4, 6, "upsert", "added", "2024-01-01 00:00:01", "2024-01-01"),
+            (5, 6, "upsert", " added ", "no time", "2024-01-02"),
+            (6, 7, "delete", None, None, "2024-03-01"),
+            (7, 7, "merge", "unknown operation", None, "2024-03-01"),
+        ],
+        "change_id BIGINT, id BIGINT, op STRING, name STRING, created_at STRING, changed_at STRING",
+    ).withColumn("changed_at", F.col("changed_at").cast("timestamp"))
+    got = {r.id: (r.name, r.created_at and str(r.created_at)) for r in customers.restore_customers(exports, changes).collect()}
+    assert got == {
+        1: ("new", None), 2: (None, None), 4: ("exported after the change", None), 5: ("same time", None),
+        6: (" added ", None),
+    }
 
 
 def test_one_long_year_is_written_by_several_tasks(spark, tmp_path):

@@ -9,6 +9,7 @@ import frames
 from cartlens import jobs
 from cartlens.plans import pipeline as P
 from cartlens.plans.customers import CUSTOMER_UPSERT_MERGE_SQL
+from cartlens.sources import warehouse as W
 from cartlens.sources.feeds import read_feed
 from cartlens.streaming import feeds as S
 
@@ -36,14 +37,14 @@ def test_ingest_and_totals_over_many_batches_and_a_restart(spark, tmp_path):
     frames.assert_same(got, con, S.STREAM_CART_INGEST_SQL)
 
     sessions_out, sessions_ckpt = str(tmp_path / "sessions"), str(tmp_path / "ck_sessions")
-    S.run_complete(S.cart_sessions(S.read_feed_stream(spark, src, "carts")), sessions_out, sessions_ckpt)
-    frames.assert_same(spark.read.parquet(sessions_out), con, S.STREAM_CART_SESSIONS_SQL)
+    S.keep_sessions(S.read_feed_stream(spark, src, "carts"), sessions_out, sessions_ckpt)
+    frames.assert_same(W.read_current(spark, sessions_out, S.SESSION_KEYS), con, S.STREAM_CART_SESSIONS_SQL)
 
     hourly_out, hourly_ckpt = str(tmp_path / "hourly"), str(tmp_path / "ck_hourly")
     lines = S.read_feed_stream(spark, src, "carts", files_per_batch=2)
     result = S.hourly_sales(lines, read_feed(spark, folder, "products"), read_feed(spark, folder, "customers"))
-    S.run_update(result, hourly_out, hourly_ckpt, ["window_start"], S.hour_partition())
-    frames.assert_same(S.read_merged(spark, hourly_out), con, S.STREAM_HOURLY_SALES_SQL)
+    S.run_update(result, hourly_out, hourly_ckpt, ["window_start"])
+    frames.assert_same(W.read_current(spark, hourly_out, ["window_start"]), con, S.STREAM_HOURLY_SALES_SQL)
 
 
 def test_customer_changes_in_any_order(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_customer_changes_in_any_order(spark, tmp_path):
     out, ckpt = str(tmp_path / "customers"), str(tmp_path / "ck")
     changes = S.read_feed_stream(spark, src, "customer_updates", files_per_batch=1)
     S.apply_customer_changes(read_feed(spark, folder, "customers"), changes, out, ckpt)
-    frames.assert_same(S.read_merged(spark, out).select("id", "name", "created_at"), con, CUSTOMER_UPSERT_MERGE_SQL)
+    frames.assert_same(W.read_current(spark, out, ["id"]), con, CUSTOMER_UPSERT_MERGE_SQL)
 
 
 def test_jobs_continue_after_new_files_arrive(spark, tmp_path):
@@ -71,6 +72,8 @@ def test_jobs_continue_after_new_files_arrive(spark, tmp_path):
     cases = {
         "cart_incremental_load": P.CART_INCREMENTAL_LOAD_SQL,
         "stream_ordered_lines": S.STREAM_ORDERED_LINES_SQL,
+        "stream_cart_sessions": S.STREAM_CART_SESSIONS_SQL,
+        "stream_hourly_sales": S.STREAM_HOURLY_SALES_SQL,
         "stream_open_cart_contents": S.STREAM_OPEN_CART_CONTENTS_SQL,
         "stream_customer_changes": CUSTOMER_UPSERT_MERGE_SQL,
         "stream_movie_rating_counts": S.STREAM_MOVIE_RATING_COUNTS_SQL,
