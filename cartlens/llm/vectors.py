@@ -2,9 +2,10 @@
 
 Every tree halves the vectors again and again by hyperplanes between random
 points. A query walks all trees through one shared priority queue, always on to
-the branch closest to it in any tree, until it has visited enough leaves; the
-vectors in those leaves are then ranked by their exact inner product. Trees
-are fitted on a bounded sample, but every vector is filed in every tree.
+the branch closest to it in any tree, until it has visited enough leaves and
+these hold a full answer; the vectors in those leaves are then ranked by their
+exact inner product. Trees are fitted on a bounded sample, but every vector is
+filed in every tree. Few vectors are not split at all but searched whole.
 
 Equal vectors are folded into one entry first. An entry keeps as many of its
 smallest ids as an answer can hold, which loses no answer, so a vector repeated
@@ -26,6 +27,7 @@ from cartlens.session import checkpoint_dir
 
 SAMPLE_VECTORS = 20_000
 BLOCK = 4096
+LEAF_ANSWERS = 4  # a leaf holds at least so many answers' worth of the sample
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -46,6 +48,7 @@ class Forest:
         rng = np.random.default_rng(seed)
         points = self._lifted(sample)
         self.trees = [self._grow(points, rng) for _ in range(trees)]
+        self.held = np.bincount(self.leaves(sample).ravel(), minlength=trees * 2**depth)
 
     def _lifted(self, x: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.longest**2 - (x * x).sum(axis=1), 0.0))
@@ -81,27 +84,31 @@ class Forest:
             found.append(node - inner + t * (inner + 1))
         return np.stack(found, axis=1)
 
-    def search(self, x: np.ndarray, visits: int) -> np.ndarray:
-        """The first ``visits`` leaves of each query, nearest first over all trees."""
+    def search(self, x: np.ndarray, visits: int, least: int) -> list[list[int]]:
+        """The leaves each query visits, nearest first over all trees.
+
+        It visits ``visits`` leaves, and more until those of one tree hold ``least`` vectors of the sample.
+        """
         x = np.column_stack([x, np.zeros(len(x))]) / np.linalg.norm(x, axis=1, keepdims=True)
         margins = [x @ normals.T - cuts for normals, cuts in self.trees]
-        inner, out = 2**self.depth - 1, np.empty((len(x), visits), np.int64)
+        inner, out = 2**self.depth - 1, []
         for q in range(len(x)):
             queue = [(0.0, t, 0) for t in range(len(self.trees))]
-            done = 0
-            while done < visits:
+            seen, held = [], [0] * len(self.trees)
+            while queue and (len(seen) < visits or max(held) < least):
                 far, t, i = heapq.heappop(queue)
                 if i >= inner:
-                    out[q, done] = i - inner + t * (inner + 1)
-                    done += 1
+                    seen.append(i - inner + t * (inner + 1))
+                    held[t] += int(self.held[seen[-1]])
                     continue
                 m = margins[t][q, i]
                 heapq.heappush(queue, (max(far, m), t, 2 * i + 1))
                 heapq.heappush(queue, (max(far, -m), t, 2 * i + 2))
+            out.append(seen)
         return out
 
 
-def _filed(forest: Forest, visits: int | None):
+def _filed(forest: Forest, visits: int = 0, least: int = 0):
     """Task function: (entry, vector) to one row per leaf that holds the vector or that the query visits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +116,10 @@ def _filed(forest: Forest, visits: int | None):
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 x = _matrix(part.column(1))
-                leaves = forest.search(x, visits) if visits else forest.leaves(x)
-                rows = pa.array(np.repeat(np.arange(len(x)), leaves.shape[1]))
+                leaves = forest.search(x, visits, least) if visits else forest.leaves(x)
+                rows = pa.array(np.repeat(np.arange(len(x)), [len(own) for own in leaves]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(rows), part.column(1).take(rows), pa.array(leaves.ravel())],
+                    [part.column(0).take(rows), part.column(1).take(rows), pa.array(np.concatenate(leaves))],
                     ["entry", "vector", "leaf"],
                 )
 
@@ -164,7 +171,8 @@ def nearest_neighbours(
 
     Nearness is the largest inner product in double precision; ties go to the
     smaller id, and a query is never its own answer. Queries visit
-    ``visited_share`` of all leaves. Rows with a null id, or whose vector is null,
+    ``visited_share`` of all leaves, and more where those hold fewer than ``k``
+    others. Rows with a null id, or whose vector is null,
     empty, zero, has null or non-finite components or another length than most,
     take no part. Repeated vectors under other ids are ordinary answers; with
     fewer than ``k`` other rows all of them are returned.
@@ -187,15 +195,15 @@ def nearest_neighbours(
         F.count("entry").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("square")
     ).first()
     sample = entries.orderBy(F.xxhash64("entry")).limit(sample_vectors).select("vector").toArrow()["vector"]
-    depth = max(0, min(depth, (min(about.n, sample_vectors) // 8).bit_length() - 1))
+    depth = max(0, min(depth, (min(about.n, sample_vectors) // (LEAF_ANSWERS * (k + 1))).bit_length() - 1))
     forest = Forest(_matrix(sample) if about.n else np.zeros((0, 1)), (about.square or 1.0) ** 0.5, trees, depth, seed)
     visits = max(trees, round(visited_share * trees * 2**depth))
 
     shape = "entry BIGINT, vector ARRAY<DOUBLE>, leaf BIGINT"
-    points = entries.select("entry", "vector").mapInArrow(_filed(forest, None), shape)
+    points = entries.select("entry", "vector").mapInArrow(_filed(forest), shape)
     queries = (
         entries.join(asked.select(F.col("query").alias("entry")).distinct(), "entry").select("entry", "vector")
-        .mapInArrow(_filed(forest, visits), shape)
+        .mapInArrow(_filed(forest, visits, k + 1), shape)
     )
     # A leaf is cut into blocks of bounded size on both sides, and every pair of blocks is one group.
     leaf_sizes = points.groupBy("leaf").agg(F.ceil(F.count("entry") / BLOCK).alias("point_blocks"))

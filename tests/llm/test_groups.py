@@ -146,6 +146,30 @@ def test_nearest_neighbours_reach_the_recall_and_exact_scores(spark):
     assert vectors.nearest_neighbours(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("distinct", [16, 20, 40, 100])
+def test_few_distinct_vectors_are_searched_whole(spark, distinct):
+    x = np.random.default_rng(distinct).normal(size=(distinct, 8))[np.arange(200) % distinct]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    for rows in (distinct, 200):  # each vector once, and under several ids
+        got = {}
+        for r in vectors.nearest_neighbours(df.filter(F.col("vec_id") < rows)).collect():
+            got.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+        assert set(got) == set(range(0, rows, 20))
+        for q, answer in got.items():
+            score = np.round(np.einsum("ij,j->i", x[:rows], x[q]), 9)
+            best = [i for i in np.lexsort((np.arange(rows), -score)).tolist() if i != q][:20]
+            assert [answer[n] for n in sorted(answer)] == best
+
+
+def test_queries_visit_leaves_until_they_hold_an_answer():
+    # One vector lies apart, so that some leaves hold little more than it.
+    x = np.r_[np.ones((300, 4)), [[-9.0, 1.0, 0.0, 0.0]]] * np.r_[np.linspace(1, 2, 300), 1][:, None]
+    forest = vectors.Forest(x, float(np.linalg.norm(x, axis=1).max()), trees=4, depth=5, seed=0)
+    filed = forest.leaves(x)
+    for seen in forest.search(x, visits=4, least=21):
+        assert len(seen) == len(set(seen)) and np.isin(filed, seen).any(axis=1).sum() >= 21
+
+
 def test_budgets_fill_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame(
         [("web", "en", 100), ("web", "de", 1000), ("books", "en", 1000), ("books", None, 1000)], "domain STRING, lang STRING, tokens BIGINT"
