@@ -43,9 +43,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth lies in phrases of the folder's benchmark."""
-    found = queries.contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.filter("contaminated").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    """Documents of which less than a twentieth lies in phrases of the folder's benchmark.
+
+    Every row is judged by its own text, also without an id or with one that other texts share.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = queries.contaminated_documents(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(found.filter("contaminated").select(F.col("id").alias("__row")), row == F.col("__row"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -77,6 +77,14 @@ def test_documents_quoting_the_benchmark_go(spark, folder):
     assert found(kept) == [1, 900, 901, 902, None]
 
 
+def test_contamination_is_judged_row_by_row(spark, folder):
+    quoted, clean = prose(50) + " " + " ".join(WORDS[:30]), prose(50)
+    docs = table(spark, [(None, quoted), (None, clean), (3, quoted), (3, clean), (4, quoted)])
+    kept = STAGES["decontamination"](spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, clean), (3, clean)]
+
+
 def test_whole_run_and_a_run_over_empty_tables(spark, folder, tmp_path):
     kept = corpus_pipeline.run(spark, folder)
     ids = {r.doc_id for r in kept.collect()}
