@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import contamination, languages, licenses, linededup, mixing, secrets, simhash, toxicity, urlrules, vectors
+from cartlens.llm import contamination, languages, licenses, likelihood, linededup, mixing, secrets, simhash, toxicity, urlrules, vectors
 from cartlens.session import checkpoint_dir
 
 # Site rules for crawled pages, by host and beginning of the path.
@@ -124,3 +124,11 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """License texts and notices in every document."""
     return licenses.scan_licenses(_read(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document, learnt from nine tenths of them."""
+    docs = _read(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = likelihood.score_texts(docs, ~held_out).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
