@@ -28,8 +28,7 @@ def found(df) -> list:
     return sorted((r.doc_id for r in df.collect()), key=lambda i: (i is None, i))
 
 
-# The long text repeats itself: the few texts trained on here could not judge one that holds every word.
-ODD = [(900, None), (901, ""), (None, "no id " + prose(40)), (902, (prose(99) + " ") * 600)]
+ODD = [(900, None), (901, ""), (None, "no id " + prose(40)), (902, prose(60_000))]
 
 
 @pytest.fixture(scope="module")
