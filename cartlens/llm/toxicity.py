@@ -71,8 +71,11 @@ class Link(NamedTuple):
         """Of passages, from the summed weights of their subwords and their earlier probabilities."""
         return 1 / (1 + np.exp(-np.clip(held + before @ self.earlier + self.bias, -50, 50)))
 
-    def weigh(self, ids: np.ndarray) -> float:
-        return float(self.weights[np.isin(self.subwords, ids, assume_unique=True)].sum())
+    def weigh(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Summed weights of texts given by their subwords."""
+        weights = np.zeros(BUCKETS)
+        weights[self.subwords] = self.weights
+        return np.array([weights[ids].sum() for ids in texts])
 
 
 def _select(texts: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
@@ -97,8 +100,11 @@ def _fit(texts: list[np.ndarray], before: np.ndarray, wanted: np.ndarray, steps:
         return Link(np.zeros(0, np.int64), np.zeros(0), np.zeros(before.shape[1]), 50.0 if rate else -50.0)
     chosen = _select(texts, wanted)
     x = np.zeros((len(texts), len(chosen) + before.shape[1] + 1), np.float32)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
     for row, ids in enumerate(texts):
-        x[row, np.flatnonzero(np.isin(chosen, ids, assume_unique=True))] = 1
+        at = place[ids]
+        x[row, at[at >= 0]] = 1
     x[:, len(chosen) : -1], x[:, -1] = before, 1
     w = np.zeros(x.shape[1], np.float32)
     w[-1] = np.log(rate / (1 - rate))
@@ -126,7 +132,7 @@ def fit_chain(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> lis
             for f in range(FOLDS):
                 rest, mine = np.flatnonzero(fold != f), np.flatnonzero(fold == f)
                 link = _fit([texts[i] for i in rest], before[rest], wanted[rest])
-                unseen[mine] = link.probability(np.array([link.weigh(texts[i]) for i in mine]), before[mine])
+                unseen[mine] = link.probability(link.weigh([texts[i] for i in mine]), before[mine])
             before = np.column_stack([before, unseen])
     return chain
 
