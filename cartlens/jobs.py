@@ -21,6 +21,7 @@ from cartlens.plans import customers as CU
 from cartlens.plans import graph as G
 from cartlens.plans import learning as ML
 from cartlens.plans import lifecycle as L
+from cartlens.plans import live_reports as LR
 from cartlens.plans import mapping as MP
 from cartlens.plans import model as M
 from cartlens.plans import movies as MV
@@ -301,6 +302,14 @@ def cart_time_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def cart_time_and_customer_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Store the keyed cart table by time and customer at once, for reports and look-ups alike; read it back."""
+    products, _, carts = _feeds(spark, base)
+    path, cart = _out(spark, "cart_by_time_and_customer"), M.keyed_cart(M.keyed_lines(carts, products))
+    W.write_grid(cart, path, "create_time", "customer_id")
+    return spark.read.parquet(path).select(cart.columns)
+
+
 def customer_bucketed_write(spark: SparkSession, base: str) -> DataFrame:
     """Store customers as a table bucketed and sorted by id; read it back."""
     customers = read_feed(spark, base, "customers")
@@ -639,8 +648,7 @@ def frequent_family_itemsets(spark: SparkSession, base: str) -> DataFrame:
 # --- Learned models ------------------------------------------------------------------------
 
 RATING_CUTOFF = "2023-01-01 00:00:00"
-CHURN_CUTOFF = "2024-01-01 00:00:00"
-CHURN_TRAIN_CUTOFF = "2023-01-01 00:00:00"
+CHURN_CUTOFFS = {f"{year}-01-01 00:00:00": f"{year - 1}-01-01 00:00:00" for year in range(2021, 2025)}
 
 
 def movie_rating_model(spark: SparkSession, base: str) -> DataFrame:
@@ -661,8 +669,8 @@ def customer_behaviour_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_churn_model(spark: SparkSession, base: str) -> DataFrame:
-    """Churn probability of every customer buying before the cutoff, with the outcome."""
-    return ML.churn_scores(_sales(spark, base), CHURN_CUTOFF, CHURN_TRAIN_CUTOFF)
+    """Churn probability of every customer buying before each cutoff, with the outcome."""
+    return ML.churn_by_cutoff(_sales(spark, base), CHURN_CUTOFFS)
 
 
 def family_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -738,3 +746,32 @@ def buyers_from_daily_sketches(spark: SparkSession, base: str) -> DataFrame:
     sketches = A.daily_buyer_sketches(_sales(spark, base)).withColumn("month", F.trunc("sold_on", "month"))
     sketches.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     return A.buyers_from_sketches(spark.read.parquet(path))
+
+
+def sales_with_customer_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each sale with its customer's name, deletion mark and segment as they were at that moment."""
+    updates, segments = read_feed(spark, base, "customer_updates"), read_feed(spark, base, "customer_segments")
+    return CU.sales_as_of(_sales(spark, base), read_feed(spark, base, "customers"), updates, segments)
+
+
+REPORT_BATCHES = 3
+
+
+def sales_reports_from_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the sales reports up to date batch by batch, in order of delivery; sales per segment and month.
+
+    The reports lie in a new folder under the output root for each run.
+    """
+    products, customers, carts = _feeds(spark, base)
+    root = new_run_folder(output_root(spark), "live_reports")
+    LR.start(spark, root, customers)
+    shares = [i / REPORT_BATCHES for i in range(1, REPORT_BATCHES)]
+    feeds = [(carts, "id"), (read_feed(spark, base, "customer_updates"), "change_id")]
+    bounds = [feed.approxQuantile(column, shares, 0.01) for feed, column in feeds]
+    for number in range(1, REPORT_BATCHES + 1):
+        part = [
+            feed.filter(sum((F.col(column) > b).cast("int") for b in at) == number - 1) if at else feed.filter(F.lit(number == 1))
+            for (feed, column), at in zip(feeds, bounds)
+        ]
+        LR.apply_batch(spark, root, products, *part, number)
+    return W.read_published(spark, root, "segment_months")

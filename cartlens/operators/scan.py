@@ -76,3 +76,27 @@ def next_in_group(
     joined = local.join(F.broadcast(following), "_pid", "left")
     stitched = F.when(F.col("_last") & F.col(key).eqNullSafe(F.col("_fk")), F.col("_fv")).otherwise(F.col("_next"))
     return joined.withColumn(out, stitched).drop("_pid", "_next", "_last", "_fk", "_fv")
+
+
+def carry_last(df: DataFrame, key: str, order: list[str], values: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` with each NULL of ``values`` filled by the last value before it of the same ``key`` in ``order`` (NULLs first).
+
+    Facts and the versions they look up, put into one table, are joined this way
+    by one sort: every fact takes the version in force. A key that holds a large
+    share of all rows is split over several partitions; a partition takes what
+    was last seen ahead of it from a prefix over one row per partition.
+    """
+    tagged = in_ranges(df, [key, *order], partitions).withColumn("_pid", F.spark_partition_id())
+    place = F.struct(key, *order)
+    lasts = tagged.groupBy("_pid").agg(
+        *[F.max_by(F.when(F.col(v).isNotNull(), F.struct(F.col(key).alias("k"), F.col(v).alias("v"))), F.when(F.col(v).isNotNull(), place)).alias(v) for v in values]
+    )
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = lasts.select("_pid", *[F.last(v, ignorenulls=True).over(earlier).alias(f"_ahead_{v}") for v in values])
+    within = (
+        Window.partitionBy("_pid", key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    joined = tagged.withColumns({v: F.last(v, ignorenulls=True).over(within) for v in values}).join(F.broadcast(ahead), "_pid")
+    from_ahead = {v: F.when(F.col(f"_ahead_{v}.k").eqNullSafe(F.col(key)), F.col(f"_ahead_{v}.v")) for v in values}
+    return joined.withColumns({v: F.coalesce(v, from_ahead[v]) for v in values}).select(df.columns)

@@ -123,6 +123,11 @@ def most_active_customers(sales: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("baskets"),
         F.sum("rev").cast("decimal(38,2)").alias("revenue"),
     )
+    return top_customers(per_customer, n)
+
+
+def top_customers(per_customer: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` customers with most baskets, then most revenue, from each one's sums."""
     top = _ranked_top(
         per_customer,
         [F.col("baskets").desc(), F.col("revenue").desc(), F.col("customer_id").asc()],
@@ -153,7 +158,12 @@ def purchase_frequency_by_segment(sales: DataFrame) -> DataFrame:
         F.sum("span_days").alias("gap_days"),
         F.sum(F.col("baskets") - 1).alias("gaps"),
     )
-    return agg.select(
+    return purchase_frequency(agg)
+
+
+def purchase_frequency(segments: DataFrame) -> DataFrame:
+    """Baskets per buyer and mean days between baskets from each segment's sums."""
+    return segments.select(
         F.col("segment").cast("int"),
         "buyers",
         "baskets",
@@ -174,6 +184,11 @@ def variation_preference_by_segment(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.sum("units").cast("bigint").alias("units"),
     )
+    return variation_preference(cells)
+
+
+def variation_preference(cells: DataFrame) -> DataFrame:
+    """Share and lift of each variation from buyers and units per segment, family and variation."""
     in_family = Window.partitionBy("segment", "family")
     var_all = Window.partitionBy("family", "variation")
     fam_all = Window.partitionBy("family")
@@ -199,7 +214,12 @@ def basket_size_by_segment(sales: DataFrame) -> DataFrame:
         F.sum("units").alias("units"),
         F.sum("value").alias("value"),
     )
-    return agg.select(
+    return basket_sizes(agg)
+
+
+def basket_sizes(segments: DataFrame) -> DataFrame:
+    """Mean lines, units and value per basket from each segment's sums."""
+    return segments.select(
         F.col("segment").cast("int"),
         "baskets",
         (F.col("lines") / F.col("baskets")).cast("double").alias("mean_lines"),

@@ -19,12 +19,13 @@ beyond fitted coefficients.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -197,24 +198,34 @@ def churn_scores(sales: DataFrame, cutoff: str, train_cutoff: str) -> DataFrame:
     """Churn probability at ``cutoff`` from a model fitted at ``train_cutoff``.
 
     The training outcome (a sale in the year after ``train_cutoff``) must lie
-    before ``cutoff``, so no data after the cutoff is used.
+    before ``cutoff``, so no data after the cutoff is used. Where all customers
+    had the same outcome then, nothing can be learnt from it, and the days since
+    the last sale decide.
     """
     train = (
         churn_features(sales, train_cutoff)
         .join(churn_labels(sales.filter(F.col("sold_at") < F.lit(cutoff).cast("timestamp")), train_cutoff), "customer_id", "left")
         .withColumn("label", F.when(F.col("bought").isNull(), 1.0).otherwise(0.0))
     )
-    assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
-    model = lr.fit(assembler.transform(train))
-    scoring = churn_features(sales, cutoff)
-    scored = model.transform(assembler.transform(scoring))
-    outcome = churn_labels(sales, cutoff)
-    return scored.join(outcome, "customer_id", "left").select(
-        "customer_id",
-        F.col("bought").isNull().alias("churned"),
-        vector_to_array("probability")[1].alias("churn_probability"),
-    )
+    churners, customers = train.agg(F.sum("label"), F.count("*")).first()
+    chance = F.col("recency_days") / (F.col("recency_days") + 365)
+    if churners and churners < customers:
+        assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features")
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)
+        model = lr.fit(assembler.transform(train))
+        # The fitted formula as an expression keeps the scoring free of Python and of the model object.
+        weighted = zip(model.coefficients.toArray().tolist(), CHURN_FEATURES)
+        chance = 1 / (1 + F.exp(-sum((F.lit(w) * F.col(c) for w, c in weighted), F.lit(float(model.intercept)))))
+    scored = churn_features(sales, cutoff).join(churn_labels(sales, cutoff), "customer_id", "left")
+    return scored.select("customer_id", F.col("bought").isNull().alias("churned"), chance.cast("double").alias("churn_probability"))
+
+
+def churn_by_cutoff(sales: DataFrame, cutoffs: dict[str, str]) -> DataFrame:
+    """:func:`churn_scores` at every cutoff, given with the cutoff to learn at."""
+    checkpoint_dir(sales.sparkSession)
+    stored = sales.select("customer_id", "sold_at", "sold_on", "revenue").checkpoint()
+    each = [churn_scores(stored, at, learnt).withColumn("cutoff", F.to_date(F.lit(at[:10]))) for at, learnt in cutoffs.items()]
+    return reduce(DataFrame.unionByName, each).select("customer_id", "cutoff", "churned", "churn_probability")
 
 
 # Candidate rules for the monthly forecast: mean of the last k months, or the same month a year before.

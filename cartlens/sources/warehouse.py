@@ -17,10 +17,13 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.session import checkpoint_dir
+
 PARTITION_GRAINS = {"year": ["year"], "month": ["year", "month"]}
 
 
@@ -77,6 +80,41 @@ def write_bucketed(
     return df.sparkSession.table(table)
 
 
+def write_grid(df: DataFrame, path: str, first: str, second: str, side: int = 8) -> None:
+    """Store ``df`` so that filters on either of two columns read few files; replaces an earlier copy.
+
+    The rows are cut into ``side`` ranges of ``first`` with equally many rows, and
+    each of these into as many of ``second``. Every piece is a file, whose
+    statistics let readers skip it: a narrow range of ``first`` lies in one or two
+    rows of the grid, and one value of ``second`` in one piece of each row. A
+    value with more rows than a piece is split over several files. Rows with NULLs
+    come first. Both columns are numbers or times. The grid's own columns ``_row``
+    and ``_piece`` are folder names.
+    """
+    checkpoint_dir(df.sparkSession)
+    rows, shares = df.checkpoint(), [i / side for i in range(1, side)]
+
+    def number(column: str) -> Column:
+        return F.unix_micros(column) if df.schema[column].dataType.typeName() == "timestamp" else F.col(column)
+
+    def cut(column: str, bounds: Column) -> Column:
+        return F.coalesce(F.size(F.filter(bounds, lambda b: b < number(column))), F.lit(0))
+
+    def bounds(column: str) -> Column:
+        return F.percentile_approx(number(column), F.array(*map(F.lit, shares)), 10_000).alias("_bounds")
+
+    outer, count = rows.agg(bounds(first), F.count("*")).first()
+    rows = rows.withColumn("_row", cut(first, F.array(*map(F.lit, outer or [])).cast("array<double>")))
+    # One line of bounds for each row of the grid.
+    placed = rows.join(F.broadcast(rows.groupBy("_row").agg(bounds(second))), "_row")
+    dealt = (
+        placed.withColumn("_piece", cut(second, F.col("_bounds"))).drop("_bounds")
+        .repartition(side * side, "_row", "_piece").sortWithinPartitions("_row", "_piece", second, first)
+    )
+    most = 3 * count // (2 * side * side) + 1
+    dealt.write.mode("overwrite").option("maxRecordsPerFile", most).partitionBy("_row", "_piece").parquet(path)
+
+
 def new_version() -> str:
     """A version label that sorts in creation order."""
     seconds, rest = divmod(time.time_ns(), 1_000_000_000)
@@ -104,18 +142,20 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def publish_state(rows: DataFrame, root: str, batches: int) -> None:
+def publish_state(rows: DataFrame, root: str, batches: int, partition_by: Sequence[str] = ()) -> None:
     """Store ``rows`` as the state of the changed table at ``root`` after its first ``batches`` batches."""
     spark = rows.sparkSession
     version = _state_version(batches)
     if latest_version(spark, root, version) == version:
         return  # a retried batch: this state is complete, and readers may be using it
     path = version_path(root, version, "rows")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     commit_version(spark, root, version, {"rows": spark.read.parquet(path).count()})
 
 
-def append_changes(rows: DataFrame, root: str, batch: int, keys: list[str], publish_every: int = 50) -> None:
+def append_changes(
+    rows: DataFrame, root: str, batch: int, keys: list[str], publish_every: int = 50, partition_by: Sequence[str] = ()
+) -> None:
     """Add batch number ``batch`` (from 0) of changed rows to the table at ``root``.
 
     Each row replaces the earlier one of the same ``keys``, or deletes it where a
@@ -126,9 +166,10 @@ def append_changes(rows: DataFrame, root: str, batch: int, keys: list[str], publ
     """
     if "removed" not in rows.columns:
         rows = rows.withColumn("removed", F.lit(False))
-    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/changes/batch={batch}")
+    dealt = rows.repartition(*partition_by) if partition_by else rows
+    dealt.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/changes/batch={batch}")
     if (batch + 1) % publish_every == 0:
-        publish_state(read_current(rows.sparkSession, root, keys, batch + 1), root, batch + 1)
+        publish_state(read_current(rows.sparkSession, root, keys, batch + 1), root, batch + 1, partition_by)
 
 
 def read_current(spark: SparkSession, root: str, keys: list[str], batches: int | None = None) -> DataFrame | None:

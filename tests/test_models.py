@@ -55,11 +55,13 @@ def test_recommendations_are_unseen_and_hit_liked_movies(spark, folder):
 def test_churn_probability_ranks_at_least_like_recency(spark, folder):
     out = jobs.customer_churn_model(spark, folder).toPandas()
     assert out.churn_probability.between(0, 1).all()
-    feats = ML.churn_features(jobs._sales(spark, folder), jobs.CHURN_CUTOFF).toPandas()
-    m = out.merge(feats, on="customer_id")
-    if m.churned.nunique() < 2:
-        pytest.skip("every buyer has the same outcome at this scale")
-    assert _auc(m.churned, m.churn_probability) >= _auc(m.churned, m.recency_days) - 0.02
+    assert sorted(map(str, out.cutoff.unique())) == [f"{y}-01-01" for y in range(2021, 2025)]
+    sales = jobs._sales(spark, folder)
+    for at in jobs.CHURN_CUTOFFS:
+        m = out[out.cutoff.astype(str) == at[:10]].merge(ML.churn_features(sales, at).toPandas(), on="customer_id", how="outer")
+        assert m.churned.notna().all() and m.recency_days.notna().all()
+        if m.churned.astype(bool).sum() >= 20:
+            assert _auc(m.churned.astype(bool), m.churn_probability) >= _auc(m.churned.astype(bool), m.recency_days) - 0.02
 
 
 def test_demand_forecast_beats_carrying_the_last_month(spark, folder):
@@ -95,8 +97,8 @@ def test_churn_model_on_made_up_sales(spark):
             day += dt.timedelta(days=rng.randint(10, 60))
     sales = spark.createDataFrame(rows, "cart_id long, customer_id long, quantity int, sold_at timestamp, sold_on date, revenue int")
     sales = sales.withColumn("revenue", sales.revenue.cast("decimal(38,2)"))
-    out = ML.churn_scores(sales, jobs.CHURN_CUTOFF, jobs.CHURN_TRAIN_CUTOFF).toPandas()
-    feats = ML.churn_features(sales, jobs.CHURN_CUTOFF).toPandas()
+    out = ML.churn_scores(sales, "2024-01-01 00:00:00", "2023-01-01 00:00:00").toPandas()
+    feats = ML.churn_features(sales, "2024-01-01 00:00:00").toPandas()
     m = out.merge(feats, on="customer_id")
     assert m.churned.nunique() == 2
     assert _auc(m.churned, m.churn_probability) >= _auc(m.churned, m.recency_days) - 0.02
