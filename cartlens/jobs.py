@@ -29,6 +29,7 @@ from cartlens.plans import orders as O
 from cartlens.plans import pipeline as P
 from cartlens.plans import prices as PR
 from cartlens.plans import reports as R
+from cartlens.plans import trends as T
 from cartlens.plans.sales import sales_lines as _sales_lines
 from cartlens.session import checkpoint_dir, job_folder, new_run_folder, output_root
 from cartlens.sources import archives as AR
@@ -754,6 +755,11 @@ def sales_with_customer_as_of(spark: SparkSession, base: str) -> DataFrame:
     return CU.sales_as_of(_sales(spark, base), read_feed(spark, base, "customers"), updates, segments)
 
 
+def family_sales_turning_points(spark: SparkSession, base: str) -> DataFrame:
+    """Months in which a family's sales moved to a lastingly higher or lower level."""
+    return T.turning_points(_sales(spark, base))
+
+
 REPORT_BATCHES = 3
 
 

@@ -162,11 +162,15 @@ def recommend(train: DataFrame, movies: DataFrame, n: int = 10, prior_ratings: f
     )
 
 
-CHURN_FEATURES = ["recency_days", "baskets_90", "baskets_365", "baskets_all", "log_value", "tenure_days"]
+CHURN_FEATURES = ["recency_days", "baskets_90", "baskets_365", "log_value", "tenure_days"]
 
 
 def churn_features(sales: DataFrame, cutoff) -> DataFrame:
-    """Per customer with a sale before ``cutoff``: features from before it only."""
+    """Per customer with a sale before ``cutoff``: features from before it only.
+
+    All but the recency look back one year, so they mean the same at every
+    cutoff, however long the sales go back.
+    """
     at = F.lit(cutoff).cast("timestamp")
     day = F.to_date(at)
     before = sales.filter(F.col("sold_at") < at)
@@ -176,9 +180,8 @@ def churn_features(sales: DataFrame, cutoff) -> DataFrame:
         F.min(age).alias("recency_days"),
         F.count(F.when(age <= 90, 1)).alias("baskets_90"),
         F.count(F.when(age <= 365, 1)).alias("baskets_365"),
-        F.count(F.lit(1)).alias("baskets_all"),
-        F.log1p(F.sum("v").cast("double")).alias("log_value"),
-        F.max(age).alias("tenure_days"),
+        F.log1p(F.coalesce(F.sum(F.when(age <= 365, F.col("v"))), F.lit(0)).cast("double")).alias("log_value"),
+        F.least(F.max(age), F.lit(365)).alias("tenure_days"),
     )
 
 

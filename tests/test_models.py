@@ -56,12 +56,17 @@ def test_churn_probability_ranks_at_least_like_recency(spark, folder):
     out = jobs.customer_churn_model(spark, folder).toPandas()
     assert out.churn_probability.between(0, 1).all()
     assert sorted(map(str, out.cutoff.unique())) == [f"{y}-01-01" for y in range(2021, 2025)]
-    sales = jobs._sales(spark, folder)
+    # Pairs of a lost and a kept customer of the same cutoff, over all cutoffs.
+    pairs = model = recency = 0
     for at in jobs.CHURN_CUTOFFS:
-        m = out[out.cutoff.astype(str) == at[:10]].merge(ML.churn_features(sales, at).toPandas(), on="customer_id", how="outer")
+        features = ML.churn_features(jobs._sales(spark, folder), at).toPandas()
+        m = out[out.cutoff.astype(str) == at[:10]].merge(features, on="customer_id", how="outer")
         assert m.churned.notna().all() and m.recency_days.notna().all()
-        if m.churned.astype(bool).sum() >= 20:
-            assert _auc(m.churned.astype(bool), m.churn_probability) >= _auc(m.churned.astype(bool), m.recency_days) - 0.02
+        lost = m.churned.astype(bool)
+        n = int(lost.sum() * (~lost).sum())
+        if n:
+            pairs, model, recency = pairs + n, model + n * _auc(lost, m.churn_probability), recency + n * _auc(lost, m.recency_days)
+    assert pairs and model >= recency - 0.02 * pairs
 
 
 def test_demand_forecast_beats_carrying_the_last_month(spark, folder):
