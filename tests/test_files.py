@@ -9,7 +9,12 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zipfile
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from cartlens.sources import archives
 from cartlens.sources.csv_io import read_csv, write_csv
@@ -55,9 +60,12 @@ def test_manifest_skips_hidden_staging_and_empty(spark, tmp_path):
     assert got == want
 
 
-def test_zip_members_report_bad_archives(spark, tmp_path):
+@pytest.mark.parametrize("by_member", [False, True])
+def test_zip_members_report_bad_archives(spark, tmp_path, by_member):
     _landing(str(tmp_path))
-    rows = archives.zip_members(archives.read_files(spark, str(tmp_path))).collect()
+    root = str(tmp_path)
+    members = archives.archive_members(spark, root) if by_member else archives.zip_members(archives.read_files(spark, root))
+    rows = members.collect()
     got = {(r.archive, r.member, r.size, r.error) for r in rows}
     assert got == {
         ("in/2021/a.zip", "customers_1.csv", len(GOOD_CSV.encode()), None),
@@ -70,6 +78,23 @@ def test_zip_members_report_bad_archives(spark, tmp_path):
     assert content["customers_1.csv"] == GOOD_CSV.encode()
 
 
+def test_a_large_archive_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up members that hardly compress, in an archive whose name needs quoting in a URI.
+    rng = random.Random(5)
+    members = {f"part {i}.csv": rng.randbytes(20_000 + i) for i in range(30)}
+    (tmp_path / "big 100%.zip").write_bytes(_zip({"folder/": b"", **members}))
+    damaged = bytearray(_zip(members))
+    damaged[len(damaged) // 2] ^= 1
+    (tmp_path / "damaged.zip").write_bytes(damaged)
+    (tmp_path / "hollow.zip").write_bytes(_zip({}))
+    rows = archives.archive_members(spark, str(tmp_path), group_bytes=100_000).withColumn("task", F.spark_partition_id()).collect()
+    whole = [r for r in rows if r.error is None]
+    assert {(r.archive, r.member): bytes(r.content) for r in whole} == {("big 100%.zip", m): c for m, c in members.items()}
+    assert len(whole) == len(members)
+    assert max(Counter(r.task for r in whole).values()) <= 10
+    assert [(r.archive, r.member, r.error) for r in rows if r.error] == [("damaged.zip", None, "bad_archive")]
+
+
 def test_archived_customer_rows(spark, tmp_path):
     _landing(str(tmp_path / "landing"))
     rows = archives.load_archived_customers(spark, str(tmp_path / "landing"), str(tmp_path / "out")).collect()
