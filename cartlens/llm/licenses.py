@@ -15,6 +15,7 @@ explains the most words with the fewest missing gives the name.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -221,7 +222,9 @@ class LicenseIndex:
         hits = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
         section, begin = self.places[hits, 0], np.repeat(at, n) - self.places[hits, 1]
         order = np.lexsort((begin, section))
-        section, begin = section[order].tolist(), begin[order].tolist()
+        section, begin = section[order], begin[order]
+        able = self._with_telling_words(ids, section, begin)
+        section, begin = section[able].tolist(), begin[able].tolist()
         out, i = [], 0
         while i < len(section):
             _, _, text, needed = self.sections[section[i]]
@@ -238,6 +241,20 @@ class LicenseIndex:
                 i += 1
         return out
 
+    def _with_telling_words(self, ids: np.ndarray, section: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Which hits, sorted by section, have all words near them that tell their notice from others."""
+        able = np.ones(len(section), bool)
+        places: dict[int, np.ndarray] = {}
+        for s in np.unique(section).tolist():
+            template, _, text, _ = self.sections[s]
+            mine = slice(*np.searchsorted(section, [s, s + 1]))
+            low, high = begin[mine] - 2 * _band(text), begin[mine] + len(text) + 2 * _band(text)
+            for word in self.templates[template][3]:
+                if word not in places:
+                    places[word] = np.flatnonzero(ids == word)
+                able[mine] &= np.searchsorted(places[word], low) < np.searchsorted(places[word], high)
+        return able
+
     def find(self, ids: np.ndarray) -> list[tuple[int, int, int, str, float]]:
         """(first word, end word, matched words, license, coverage) of every license found, without overlap."""
         parts: dict[int, list[tuple[int, int, int, int, int]]] = {}
@@ -255,11 +272,13 @@ class LicenseIndex:
             for first, end, matched, score in _chains(hits):
                 if matched >= MIN_COVERAGE * size and telling <= set(ids[first:end].tolist()):
                     found.append((score - (size - matched), matched / whole, first, end, matched, name))
+        # Findings taken so far do not overlap, so only the two neighbours of a new one can.
         taken: list[tuple[int, int, int, str, float]] = []
         for _, coverage, first, end, matched, name in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
-            if all(end <= a or first >= b for a, b, *_ in taken):
-                taken.append((first, end, matched, name, coverage))
-        return sorted(taken)
+            at = bisect_left(taken, (first,))
+            if (at == 0 or taken[at - 1][1] <= first) and (at == len(taken) or taken[at][0] >= end):
+                taken.insert(at, (first, end, matched, name, coverage))
+        return taken
 
 
 def _band(text: np.ndarray) -> int:
@@ -269,10 +288,14 @@ def _band(text: np.ndarray) -> int:
 def _chains(hits: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     """Join sections that follow each other in template and document: (first, end, matched words, score)."""
     chains: list[list[int]] = []
+    live: list[list[int]] = []
+    last = max(place for _, _, place, _, _ in hits)
     for first, end, place, matched, score in sorted(hits):
+        # Chains too far back for even the last section are complete.
+        live = [c for c in live if c[2] < last and first - c[1] <= last - c[2] + SECTION_WORDS]
         # A section may be missing, and as many words as one may stand in between.
         fits = [
-            c for c in chains
+            c for c in live
             if place > c[2] and first >= c[1] - BAND and first - c[1] <= place - c[2] + SECTION_WORDS
         ]
         if fits:
@@ -280,6 +303,7 @@ def _chains(hits: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int,
             best[1:] = [max(end, best[1]), place, best[3] + matched, best[4] + score]
         else:
             chains.append([first, end, place, matched, score])
+            live.append(chains[-1])
     return [(first, end, matched, score) for first, end, _, matched, score in chains]
 
 
