@@ -731,6 +731,12 @@ def order_baskets(spark: SparkSession, base: str) -> DataFrame:
     return O.order_baskets(_sales(spark, base), read_feed(spark, base, "order_lines"))
 
 
+def next_purchase_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Product categories that customers often order one after another."""
+    baskets = order_baskets(spark, base)
+    return O.next_purchases(baskets, read_feed(spark, base, "product_categories"))
+
+
 def family_association_rules(spark: SparkSession, base: str) -> DataFrame:
     """Which product families lead to which in the same order."""
     return O.family_rules(_sales(spark, base), read_feed(spark, base, "order_lines"))

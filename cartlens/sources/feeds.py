@@ -64,6 +64,7 @@ SCHEMAS: dict[str, StructType] = {
         "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
     ),
     "order_lines": _schema("cart_id BIGINT, order_id BIGINT, ordered_at TIMESTAMP"),
+    "product_categories": _schema("product_id BIGINT, category_id BIGINT"),
     "downloads": _schema("link_id BIGINT, url STRING, requested_at TIMESTAMP"),
 }
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "products", "customers", "carts", "price_changes", "customer_updates",
-    "movies", "ratings", "order_lines", "archive_files", "downloads",
+    "movies", "ratings", "order_lines", "product_categories", "archive_files", "downloads",
 ]
 
 
