@@ -157,7 +157,8 @@ def mine_hard_negatives(
     row_blocks, anchor_blocks = rows.count() // ROW_BLOCK + 1, anchors.count() // ANCHOR_BLOCK + 1
 
     def dealt(side: DataFrame, own: str, mine: int, other: str, theirs: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.lit(mine)).alias(own)
+        # Blocks meet only if both sides number them in the same type, as that decides where a number is dealt.
+        block = F.pmod(F.xxhash64("id"), F.lit(mine)).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.lit(theirs - 1))).alias(other)
         # toDF gives the columns identities of their own, as both sides come from the same rows.
         return side.toDF(*side.columns).select("*", block, every).groupBy("a", "r")

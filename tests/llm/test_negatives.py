@@ -44,6 +44,23 @@ def test_mining_matches_the_plain_version(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == plain_negatives(rows, 10)
 
 
+def test_blocks_meet_however_many_partitions_they_are_dealt_to(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "ROW_BLOCK", 40)
+    monkeypatch.setattr(negatives, "ANCHOR_BLOCK", 5)
+    rng = random.Random(2)
+    rows = [(i, rng.randrange(3), [rng.gauss(0.3, 0.5) for _ in range(6)]) for i in range(200)]
+    df = spark.createDataFrame([(*r, "x", 1, 2, 3) for r in rows], SCHEMA)
+    settings = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert sorted(map(tuple, negatives.mine_hard_negatives(df, anchor_every=10).collect())) == plain_negatives(rows, 10)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_huge_components_are_scored_exactly(spark):
     rows = [(50, 1, [3e9, 1.0]), (1, 1, [1e4, 0.0]), (2, 2, [8e3, 1.0]), (3, 2, [8e3, 2.0]), (4, 2, [1e30, 0.0])]
     df = spark.createDataFrame([(*r, "x", 1, 2, 3) for r in rows], SCHEMA)
