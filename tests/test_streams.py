@@ -88,6 +88,17 @@ def test_jobs_continue_after_new_files_arrive(spark, tmp_path):
         frames.assert_same(results[job], con, sql)
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / name) for name in ("ratings", "counts", "ck"))
+    spark.range(60).selectExpr("id AS user_id", "id % 3 AS movie_id", "1D AS rating", "timestamp'2020-01-01' AS rated_at").repartition(
+        6
+    ).write.parquet(src)
+    S.run_update(S.rating_counts(S.read_feed_stream(spark, src, "ratings")), out, ckpt, ["movie_id", "decade"])
+    assert os.listdir(f"{out}/changes").count("batch=0") == 1 and not os.path.exists(f"{out}/changes/batch=1")
+    got = W.read_current(spark, out, ["movie_id", "decade"]).select("movie_id", "decade", "ratings").collect()
+    assert sorted(map(tuple, got)) == [(m, 2020, 20) for m in range(3)]
+
+
 def test_warehouse_load_refuses_repeated_keys_and_writes_nothing(spark, tmp_path):
     import os
 
