@@ -99,6 +99,23 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
     assert sorted(map(tuple, got)) == [(m, 2020, 20) for m in range(3)]
 
 
+def test_incremental_batches_grow_with_what_is_loaded(spark, tmp_path):
+    src, root = str(tmp_path / "carts.parquet"), str(tmp_path / "load")
+    lines = "id", "id AS product_id", "id AS customer_id", "1 AS quantity", "'2020-01-01 00:00:00' AS created_at", "'' AS delete_at"
+    spark.range(320).selectExpr(*lines).repartition(16).write.parquet(src)
+    batches = P.file_batches(read_feed(spark, str(tmp_path), "carts"), root, least_bytes=1)
+    files = [len(batch[2]) for batch in batches]
+    assert sum(files) == 16 and len(files) <= 7 and files[0] == 1
+    P.incremental_cart_load(spark, root, batches[:2])  # stopped after two batches
+    # Files that arrive later repeat loaded lines, deliver one differently and add new ones.
+    spark.range(300, 330).selectExpr(*lines).coalesce(1).write.mode("append").parquet(src)
+    spark.range(7, 8).selectExpr(*lines[:3], "2 AS quantity", *lines[4:]).coalesce(1).write.mode("append").parquet(src)
+    feed = read_feed(spark, str(tmp_path), "carts")
+    got = P.incremental_cart_load(spark, root, P.file_batches(feed, root, least_bytes=1))
+    assert sorted(r.id for r in got.collect()) == [i for i in range(330) if i != 7]
+    assert P.file_batches(feed, root) == []
+
+
 def test_warehouse_load_refuses_repeated_keys_and_writes_nothing(spark, tmp_path):
     import os
 
