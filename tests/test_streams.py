@@ -6,6 +6,8 @@ import os
 import shutil
 
 import frames
+from pyspark.sql import functions as F
+
 from cartlens import jobs
 from cartlens.plans import pipeline as P
 from cartlens.plans.customers import CUSTOMER_UPSERT_MERGE_SQL
@@ -131,3 +133,24 @@ def test_warehouse_load_refuses_repeated_keys_and_writes_nothing(spark, tmp_path
     assert not os.path.exists(root)
     counts = {r.table_name: r.row_count for r in P.keyed_warehouse_load(products, customers, carts, root).collect()}
     assert counts["customer"] == customers.count()
+
+
+def test_repeats_and_orders_meet_rows_of_earlier_batches_without_a_state_store(spark, tmp_path):
+    """Made-up lines: a copy, another version and a late order each come a run after the first line."""
+    feeds, out = tmp_path / "feeds", tmp_path / "out"
+    carts = "id BIGINT, product_id BIGINT, customer_id BIGINT, quantity INT, created_at STRING, delete_at STRING"
+    first = (1, 7, None, 2, "2024-01-01 10:00:00", None)
+    drops = [([first, first], [(2, 50)]), ([first, (1, 7, None, 3, "2024-01-01 10:10:00", None), (2, 8, 5, 1, None, None)], [(1, 51), (1, None)])]
+    for lines, orders in drops:
+        spark.createDataFrame(lines, carts).coalesce(1).write.mode("append").parquet(str(feeds / "carts.parquet"))
+        rows = [(cart, order, None) for cart, order in orders]
+        spark.createDataFrame(rows, "cart_id BIGINT, order_id BIGINT, ordered_at TIMESTAMP").coalesce(1).write.mode("append").parquet(
+            str(feeds / "order_lines.parquet")
+        )
+        carts_stream, orders_stream = (S.read_feed_stream(spark, S.feed_source(str(feeds), n), n) for n in ("carts", "order_lines"))
+        S.match_ordered_lines(carts_stream, orders_stream, str(out / "matches"), str(out / "ck_matches"))
+        S.keep_totals(carts_stream, lambda new: new.groupBy("product_id").agg(F.sum("quantity").alias("units")), str(out / "units"), str(out / "ck"), ["product_id"])
+    matches = S.read_ordered_lines(spark, str(out / "matches")).select("order_id", "cart_id", "quantity").collect()
+    assert sorted(map(tuple, matches)) == [(50, 2, 1), (51, 1, 2), (51, 1, 3)]
+    assert sorted(map(tuple, W.read_current(spark, str(out / "units"), ["product_id"]).collect())) == [(7, 5), (8, 1)]
+    assert not [p for p in out.rglob("state") if any(p.iterdir())]
