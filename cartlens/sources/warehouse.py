@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlens.session import checkpoint_dir
 
@@ -132,10 +133,13 @@ def commit_version(spark: SparkSession, root: str, version: str, counts: dict[st
     log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/commits")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    With a ``schema``, a folder in which a first write was stopped counts as an empty table.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None

@@ -140,6 +140,7 @@ def test_repeats_and_orders_meet_rows_of_earlier_batches_without_a_state_store(s
     feeds, out = tmp_path / "feeds", tmp_path / "out"
     carts = "id BIGINT, product_id BIGINT, customer_id BIGINT, quantity INT, created_at STRING, delete_at STRING"
     first = (1, 7, None, 2, "2024-01-01 10:00:00", None)
+    (out / "carts" / "_temporary").mkdir(parents=True)  # left by a first run that was stopped while writing
     drops = [([first, first], [(2, 50)]), ([first, (1, 7, None, 3, "2024-01-01 10:10:00", None), (2, 8, 5, 1, None, None)], [(1, 51), (1, None)])]
     for lines, orders in drops:
         spark.createDataFrame(lines, carts).coalesce(1).write.mode("append").parquet(str(feeds / "carts.parquet"))
@@ -150,7 +151,9 @@ def test_repeats_and_orders_meet_rows_of_earlier_batches_without_a_state_store(s
         carts_stream, orders_stream = (S.read_feed_stream(spark, S.feed_source(str(feeds), n), n) for n in ("carts", "order_lines"))
         S.match_ordered_lines(carts_stream, orders_stream, str(out / "matches"), str(out / "ck_matches"))
         S.keep_totals(carts_stream, lambda new: new.groupBy("product_id").agg(F.sum("quantity").alias("units")), str(out / "units"), str(out / "ck"), ["product_id"])
+        S.ingest_distinct(carts_stream, str(out / "carts"), str(out / "ck_carts"))
     matches = S.read_ordered_lines(spark, str(out / "matches")).select("order_id", "cart_id", "quantity").collect()
     assert sorted(map(tuple, matches)) == [(50, 2, 1), (51, 1, 2), (51, 1, 3)]
     assert sorted(map(tuple, W.read_current(spark, str(out / "units"), ["product_id"]).collect())) == [(7, 5), (8, 1)]
+    assert spark.read.parquet(str(out / "carts")).count() == 3
     assert not [p for p in out.rglob("state") if any(p.iterdir())]
