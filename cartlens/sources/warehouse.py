@@ -189,7 +189,11 @@ def read_current(spark: SparkSession, root: str, keys: list[str], batches: int |
     recent = changes.filter(F.col("batch") >= int(version or 0))
     if batches is not None:
         recent = recent.filter(F.col("batch") < batches)
-    if stored is not None:
+    if stored is None:
+        first, last = recent.agg(F.min("batch"), F.max("batch")).first()
+        if first == last:  # a batch has each key once, so there is nothing to replace
+            return recent.filter(~F.col("removed")).select(*keys, *[c for c in recent.columns if c not in (*keys, "batch", "removed")])
+    else:
         recent = recent.unionByName(stored.withColumns({"removed": F.lit(False), "batch": F.lit(-1)}))
     values = [c for c in recent.columns if c not in (*keys, "batch", "removed")]
     newest = recent.groupBy(*keys).agg(F.max_by(F.struct("removed", *values), "batch").alias("newest"))
