@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -121,3 +123,25 @@ def test_a_basket_of_thousands_gives_every_pair_once(spark):
     pairs = G.product_pairs(large.union(small))
     total = pairs.selectExpr("count(*) AS n", "sum(baskets) AS b", "count_if(baskets = 2) AS both").first()
     assert (total.n, total.b, total.both) == (3000 * 2999 // 2, 3000 * 2999 // 2 + 3, 3)
+
+
+def test_large_baskets_give_the_same_pairs_as_all_their_pairs(spark):
+    # Made-up baskets: large and small ones that share products, some pairs in several of them.
+    rng = random.Random(5)
+    baskets = [rng.sample(range(40), size) for size in (1, 1, 2, 2, 3, 3, 4, 9, 9, 12, 15)] + [[50], [60, 61], [0, 1], list(range(5))]
+    rows = [(1, dt.date(2024, 1, day + 1), p) for day, items in enumerate(baskets) for p in items]
+    items = spark.createDataFrame(rows, "customer_id BIGINT, sold_on DATE, product_id BIGINT")
+    counts = Counter(pair for b in baskets for pair in itertools.combinations(sorted(b), 2))
+    for large in (1, 4, 50):
+        got = {(r.product_a, r.product_b): r.baskets for r in G.product_pairs(items, 2, large=large).collect()}
+        assert got == {pair: n for pair, n in counts.items() if n > 1}
+
+
+def test_a_product_of_one_large_basket_makes_no_pairs(spark, monkeypatch):
+    # A made-up basket of 3,000 products beside another large one that shares two of them.
+    made = []
+    pairs = G.basket_pairs
+    monkeypatch.setattr(G, "basket_pairs", lambda *a: made.append(pairs(*a)) or made[-1])
+    days = [spark.range(a, b).selectExpr("1L AS customer_id", f"DATE'{day}' AS sold_on", "id AS product_id") for a, b, day in ((0, 3000, "2024-01-01"), (2998, 3100, "2024-01-02"))]
+    assert [tuple(r) for r in G.product_pairs(days[0].union(days[1]), 2).collect()] == [(2998, 2999, 2)]
+    assert sum(p.count() for p in made) == 2
