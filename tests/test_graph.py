@@ -125,16 +125,20 @@ def test_a_basket_of_thousands_gives_every_pair_once(spark):
     assert (total.n, total.b, total.both) == (3000 * 2999 // 2, 3000 * 2999 // 2 + 3, 3)
 
 
-def test_large_baskets_give_the_same_pairs_as_all_their_pairs(spark):
+def test_large_baskets_give_the_same_ranks_and_pairs_as_all_their_pairs(spark):
     # Made-up baskets: large and small ones that share products, some pairs in several of them.
     rng = random.Random(5)
     baskets = [rng.sample(range(40), size) for size in (1, 1, 2, 2, 3, 3, 4, 9, 9, 12, 15)] + [[50], [60, 61], [0, 1], list(range(5))]
     rows = [(1, dt.date(2024, 1, day + 1), p) for day, items in enumerate(baskets) for p in items]
     items = spark.createDataFrame(rows, "customer_id BIGINT, sold_on DATE, product_id BIGINT")
     counts = Counter(pair for b in baskets for pair in itertools.combinations(sorted(b), 2))
+    vs = sorted({p for b in baskets for p in b})
+    want = _pagerank(vs, counts)
     for large in (1, 4, 50):
         got = {(r.product_a, r.product_b): r.baskets for r in G.product_pairs(items, 2, large=large).collect()}
         assert got == {pair: n for pair, n in counts.items() if n > 1}
+    ranks = {r.v: r.rank for r in G.basket_rank(items, large=4).collect()}
+    assert ranks == pytest.approx(want, rel=1e-5)
 
 
 def test_a_product_of_one_large_basket_makes_no_pairs(spark, monkeypatch):
