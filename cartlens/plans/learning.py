@@ -294,7 +294,9 @@ def behaviour_segments(rfm: DataFrame, segments: int = 5, seed: int = 11) -> Dat
     fewer when the customers have fewer different figures.
     """
     features = ["recency_days", "frequency", "monetary"]
-    logs = rfm.select("customer_id", "monetary", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in features])
+    checkpoint_dir(rfm.sparkSession)
+    # Scaling, grouping and numbering each read the figures again.
+    logs = rfm.select("customer_id", "monetary", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in features]).checkpoint()
     if logs.isEmpty():
         return logs.select("customer_id", F.lit(0).alias("segment"))
     points = VectorAssembler(inputCols=[f"log_{c}" for c in features], outputCol="point").transform(logs)

@@ -132,3 +132,19 @@ def test_behaviour_segments_of_few_and_no_customers(spark):
     rows = rows.selectExpr("customer_id", "r AS recency_days", "f AS frequency", "CAST(m AS DECIMAL(38,2)) AS monetary")
     assert {r.customer_id: r.segment for r in ML.behaviour_segments(rows).collect()} == {1: 2, 2: 2, 3: 1}
     assert ML.behaviour_segments(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_segments_read_the_figures_once(spark):
+    # Made-up customers in two groups.
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(x):
+        read.add(1)
+        return x
+
+    rfm = spark.range(40).repartition(2).select(
+        F.col("id").alias("customer_id"), counted("id").alias("recency_days"), (F.col("id") % 2 * 90 + 1).alias("frequency"), F.col("id").alias("monetary")
+    )
+    assert ML.behaviour_segments(rfm, segments=2).count() == 40
+    assert read.value == 40
