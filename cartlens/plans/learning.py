@@ -21,13 +21,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators.keys import sequential_ids
@@ -235,55 +233,35 @@ def churn_by_cutoff(sales: DataFrame, cutoffs: dict[str, str]) -> DataFrame:
 FORECAST_RULES = ["last_1", "mean_3", "mean_6", "mean_12", "year_ago"]
 
 
-def _rule_forecast(history: np.ndarray, rule: str, horizon: int) -> np.ndarray:
-    if len(history) == 0:
-        return np.zeros(horizon)
-    if rule == "year_ago":
-        if len(history) >= 12:
-            return np.array([history[-12 + h] for h in range(horizon)], dtype=float)
-        return np.full(horizon, history[-1], dtype=float)
-    k = int(rule.split("_")[1])
-    return np.full(horizon, history[-k:].mean(), dtype=float)
-
-
-def _family_forecasts(pdf: pd.DataFrame, train_end: int, horizon: int, backtest: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("m")
-    units = pdf["units"].to_numpy(dtype=float)
-    months = pdf["m"].to_numpy()
-    hist = units[months <= train_end]
-    rows = []
-    for rule in FORECAST_RULES:
-        err = 0.0
-        for origin in range(len(hist) - backtest, len(hist)):
-            if origin <= 0:
-                continue
-            pred = _rule_forecast(hist[:origin], rule, 1)[0]
-            err += abs(pred - hist[origin])
-        fc = _rule_forecast(hist, rule, horizon)
-        for h in range(horizon):
-            rows.append((pdf["family"].iloc[0], rule, train_end + 1 + h, float(max(fc[h], 0.0)), err))
-    return pd.DataFrame(rows, columns=["family", "rule", "m", "forecast_units", "backtest_error"])
-
-
 def family_forecast(monthly: DataFrame, train_end: int, horizon: int = 3, backtest: int = 6) -> DataFrame:
-    """Forecast ``horizon`` months after month index ``train_end`` for every family.
+    """Forecast ``horizon`` months (at most 12) after month index ``train_end`` for every family.
 
     ``monthly`` holds (family, m, units) with m = year * 12 + month - 1 and
-    every month present (zero when nothing sold). Each family is one small
-    group (one row per month); the rule with the lowest summed backtest error
-    over all families is used for all of them.
+    every month present (zero when nothing sold), up to ``train_end``. Each rule
+    forecasts each of the last ``backtest`` months from those before it; the one
+    with the lowest summed error over all families is used for all of them.
+    A family without a whole year of months repeats its last one as ``year_ago``.
     """
-    per_rule = monthly.groupBy("family").applyInPandas(
-        lambda pdf: _family_forecasts(pdf, train_end, horizon, backtest),
-        "family STRING, rule STRING, m INT, forecast_units DOUBLE, backtest_error DOUBLE",
-    )
-    scores = (
-        per_rule.filter(F.col("m") == train_end + 1)
-        .groupBy("rule")
-        .agg(F.sum("backtest_error").alias("e"))
+    line = Window.partitionBy("family").orderBy("m")
+    before = {r: F.avg("units").over(line.rowsBetween(-int(r.split("_")[1]), -1)) for r in FORECAST_RULES if r != "year_ago"}
+    before["year_ago"] = F.coalesce(F.lag("units", 12).over(line), F.lag("units").over(line)).cast("double")
+    tested = monthly.filter(F.col("m") > train_end - backtest - 12).select("m", "units", *[c.alias(r) for r, c in before.items()])
+    errors = tested.filter(F.col("m") > train_end - backtest).agg(*[F.sum(F.abs(F.col(r) - F.col("units"))).alias(r) for r in before]).first()
+    best = min(before, key=lambda r: (errors[r] or 0.0, r))
+
+    def units(m: int) -> Column:
+        return F.max(F.when(F.col("m") == m, F.col("units")))
+
+    if best == "year_ago":
+        whole_year = units(train_end - 11).isNotNull()
+        ahead = [F.when(whole_year, units(train_end - 11 + h)).otherwise(units(train_end)) for h in range(horizon)]
+    else:
+        ahead = [F.avg(F.when(F.col("m") > train_end - int(best.split("_")[1]), F.col("units")))] * horizon
+    ahead = F.array(*[F.greatest(c.cast("double"), F.lit(0.0)) for c in ahead])
+    found = monthly.filter(F.col("m") > train_end - 12).groupBy("family").agg(ahead.alias("ahead"))
+    return found.select("family", F.posexplode("ahead").alias("h", "forecast_units")).select(
+        "family", (F.col("h") + train_end + 1).alias("m"), "forecast_units"
     )
-    best = scores.orderBy("e", "rule").limit(1).select("rule")
-    return per_rule.join(best, "rule").select("family", "m", "forecast_units")
 
 
 def behaviour_segments(rfm: DataFrame, segments: int = 5, seed: int = 11) -> DataFrame:
