@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.session import checkpoint_dir
+
 LEAST_MONTHS, SHORTEST, PENALTY = 12, 3, 3.0
 
 
@@ -38,17 +42,17 @@ def best_division(series: np.ndarray, shortest: int = SHORTEST, penalty: float =
     return found
 
 
-def _turns(family: pd.DataFrame) -> pd.DataFrame:
-    family = family.sort_values("month")
-    units, months = family["units"].to_numpy(float), family["month"].to_numpy()
-    cuts = best_division(units)
-    levels = [part.mean() for part in np.split(units, cuts)]
-    return pd.DataFrame({
-        "family": family["family"].iloc[:1].repeat(len(cuts)).to_numpy(),
-        "month": months[cuts],
-        "level_before": np.array(levels[:-1], float),
-        "level_after": np.array(levels[1:], float),
-    })
+def _turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The new levels of each family, a row of its months with sales, by their place in its series."""
+    for batch in batches:
+        found = []
+        for family, first, length, places, units in batch.itertuples(index=False):
+            series = np.zeros(length)
+            series[places] = units
+            cuts = best_division(series)
+            levels = [part.mean() for part in np.split(series, cuts)] if cuts else []
+            found += [(family, first, *turn) for turn in zip(cuts, levels, levels[1:])]
+        yield pd.DataFrame(found, columns=["family", "first", "place", "level_before", "level_after"])
 
 
 def turning_points(sales: DataFrame) -> DataFrame:
@@ -56,14 +60,21 @@ def turning_points(sales: DataFrame) -> DataFrame:
 
     A series runs from the family's first month with a sale to the latest month
     of any family, with 0 for months without; one shorter than a year is left out.
-    A family is one small group of a row per month, however many sales it has.
+    A family is one row that lists its months with sales, however many sales it has.
     """
+    checkpoint_dir(sales.sparkSession)
     month = F.trunc("sold_on", "month").alias("month")
-    monthly = sales.filter(F.col("family").isNotNull()).groupBy("family", month).agg(F.sum("quantity").alias("units"))
-    span = monthly.groupBy("family").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    latest = F.lit(span.agg(F.max("last")).first()[0]).cast("date")
-    whole = span.filter(F.months_between(latest, "first") >= LEAST_MONTHS - 1).select(
-        "family", F.explode(F.sequence("first", latest, F.expr("interval 1 month"))).alias("month")
-    )
-    series = whole.join(monthly, ["family", "month"], "left").fillna(0, ["units"])
-    return series.groupBy("family").applyInPandas(_turns, "family STRING, month DATE, level_before DOUBLE, level_after DOUBLE")
+    monthly = sales.filter(F.col("family").isNotNull()).groupBy("family", month).agg(F.sum("quantity").alias("units")).checkpoint()
+    latest = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    families = monthly.groupBy("family").agg(F.min("month").alias("first"), F.collect_list(F.struct("month", "units")).alias("sold"))
+    series = families.select(
+        "family",
+        "first",
+        (F.months_between(latest, "first") + 1).cast("int").alias("length"),
+        F.transform("sold", lambda s: F.months_between(s["month"], F.col("first")).cast("int")).alias("places"),
+        F.col("sold.units").alias("units"),
+    ).filter(F.col("length") >= LEAST_MONTHS)
+    # The rows are few bytes but much work each, so they are dealt to all tasks.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = series.repartition(tasks, "family").mapInPandas(_turns, "family STRING, first DATE, place INT, level_before DOUBLE, level_after DOUBLE")
+    return turns.select("family", F.add_months("first", F.col("place")).alias("month"), "level_before", "level_after")

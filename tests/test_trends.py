@@ -41,3 +41,13 @@ def test_planted_moves_are_found_and_steady_families_have_none(spark):
     got = sorted(map(tuple, turning_points(sales.unionByName(sales)).collect()))
     assert got == [("ended", dt.date(2021, 1, 1), 41.0, 0.0), ("moved", dt.date(2020, 10, 1), 2 * (10 + 4 / 9), 2 * (60 + 8 / 15))]
     assert turning_points(sales.limit(0)).count() == 0
+
+
+def test_families_are_divided_many_at_a_time(spark):
+    # Made-up sales: every family sells one unit a month for a year and ten from then on.
+    sales = spark.range(300 * 24).selectExpr(
+        "concat('F', id % 300) AS family", "add_months(DATE'2022-01-15', CAST(id DIV 300 AS INT)) AS sold_on", "IF(id DIV 300 < 12, 1, 10) AS quantity"
+    )
+    turns = turning_points(sales)
+    assert {(str(r.month), r.level_before, r.level_after) for r in turns.collect()} == {("2023-01-01", 1.0, 10.0)} and turns.count() == 300
+    assert "FlatMapGroupsInPandas" not in turns._jdf.queryExecution().toString()
