@@ -203,10 +203,12 @@ def churn_scores(sales: DataFrame, cutoff: str, train_cutoff: str) -> DataFrame:
     had the same outcome then, nothing can be learnt from it, and the days since
     the last sale decide.
     """
+    checkpoint_dir(sales.sparkSession)
     train = (
         churn_features(sales, train_cutoff)
         .join(churn_labels(sales.filter(F.col("sold_at") < F.lit(cutoff).cast("timestamp")), train_cutoff), "customer_id", "left")
         .withColumn("label", F.when(F.col("bought").isNull(), 1.0).otherwise(0.0))
+        .checkpoint()  # counted, then learnt from
     )
     churners, customers = train.agg(F.sum("label"), F.count("*")).first()
     chance = F.col("recency_days") / (F.col("recency_days") + 365)
