@@ -118,15 +118,15 @@ def recommend(train: DataFrame, movies: DataFrame, n: int = 10, prior_ratings: f
     everyone's share, smoothed by ``prior_ratings`` ratings at everyone's share,
     and every movie also has a genre of weight 1. Within a genre the order is
     that of popularity, so the first ``n + seen`` movies of each genre hold the
-    answer, and no movie is ruled out beforehand. Genres of weight 1 or less add
+    answer, ``seen`` being the user's ratings in that genre, and no movie is ruled out beforehand. Genres of weight 1 or less add
     nothing to the common one. Ties go to the smaller id.
     """
     genre = F.explode(F.array_union(F.array(F.lit("")), F.split("genres", r"\|"))).alias("genre")
     of_genre = movies.select("movie_id", genre)
     counts = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"))
     seen = train.select("user_id", "movie_id").distinct()
-    need = seen.groupBy("user_id").agg((F.count(F.lit(1)) + n).cast("int").alias("need"))
-    deepest = need.agg(F.max("need")).first()[0] or 0
+    users = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("movies"))
+    deepest = (users.agg(F.max("movies")).first()[0] or 0) + n
     by_popularity = Window.partitionBy("genre").orderBy(F.desc("ratings"), "movie_id")
     ranked = (
         of_genre.join(counts, "movie_id", "left")
@@ -143,15 +143,22 @@ def recommend(train: DataFrame, movies: DataFrame, n: int = 10, prior_ratings: f
     weight = (F.col("own") + prior_ratings * F.col("share")) / (F.col("total") + prior_ratings) / F.col("share")
     liked = (
         rated.filter(F.col("genre") != common).join(shares, "genre").join(own_total, "user_id")
-        .select("user_id", "genre", weight.alias("weight")).filter(F.col("weight") > 1)
+        .select("user_id", "genre", weight.alias("weight"), "own").filter(F.col("weight") > 1)
     )
-    tastes = liked.unionByName(need.select("user_id", common.alias("genre"), F.lit(1.0).alias("weight")))
-    places = F.explode(F.sequence(F.lit(1), "need")).alias("place")
+    tastes = liked.unionByName(users.select("user_id", common.alias("genre"), F.lit(1.0).alias("weight"), F.col("movies").alias("own")))
+    # Tastes and seen movies of a user meet before the places are written out, so only these short rows are shuffled.
+    both = tastes.unionByName(seen.withColumn("own", F.lit(0)), allowMissingColumns=True)
+    dealt = both.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    last = F.when(F.col("movie_id").isNull(), F.col("own") + n).otherwise(1).cast("int")
+    places = F.explode(F.sequence(F.lit(1), last)).alias("place")
+    top = F.broadcast(ranked.withColumnRenamed("movie_id", "candidate"))  # of each genre as many as one user may need
     pool = (
-        tastes.join(need, "user_id").select("user_id", "genre", "weight", places)
-        .join(ranked, ["genre", "place"])
-        .groupBy("user_id", "movie_id").agg(F.max(F.col("weight") * F.col("ratings")).alias("score"))
-        .join(seen, ["user_id", "movie_id"], "left_anti")
+        dealt.select("user_id", "genre", "weight", F.col("movie_id").alias("seen"), places)
+        .join(top, ["genre", "place"], "left")
+        .select("user_id", F.coalesce("seen", "candidate").alias("movie_id"), "seen", (F.col("weight") * F.col("ratings")).alias("score"))
+        .filter(F.col("movie_id").isNotNull())
+        .groupBy("user_id", "movie_id").agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
+        .filter(F.col("seen").isNull())
     )
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
     return (

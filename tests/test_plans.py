@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import frames
+import pytest
 from cartlens import jobs
+from cartlens.operators.keys import sequential_ids
+from cartlens.plans import learning, pipeline
 from cartlens.sources import warehouse as W
 from cartlens.sources.feeds import read_feed
 
@@ -45,3 +48,11 @@ def test_bucketed_tables_join_without_exchange(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+
+
+def test_recommendations_shuffle_no_candidates(spark):
+    ratings = spark.range(50).selectExpr("id % 5 AS user_id", "id AS movie_id")
+    movies = spark.range(80).selectExpr("id AS movie_id", "if(id % 2 = 0, 'a|b', 'b') AS genres")
+    plan = _plan(learning.recommend(ratings, movies))
+    assert "explode(sequence" in plan
+    assert "Exchange" not in plan.split("Generate explode(sequence")[0].replace("BroadcastExchange", "")
