@@ -56,3 +56,7 @@ def test_recommendations_shuffle_no_candidates(spark):
     plan = _plan(learning.recommend(ratings, movies))
     assert "explode(sequence" in plan
     assert "Exchange" not in plan.split("Generate explode(sequence")[0].replace("BroadcastExchange", "")
+
+
+def test_feed_profile_does_not_copy_rows_for_each_column(spark):
+    assert "Expand" not in _plan(jobs.feed_quality_report(spark, frames.data_dir("sf0.001")))
