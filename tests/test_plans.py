@@ -60,3 +60,16 @@ def test_recommendations_shuffle_no_candidates(spark):
 
 def test_feed_profile_does_not_copy_rows_for_each_column(spark):
     assert "Expand" not in _plan(jobs.feed_quality_report(spark, frames.data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [jobs.cart_lines_with_product])
+def test_lines_are_not_sorted_to_join_small_tables(spark, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = job(spark, frames.data_dir("sf0.001"))
+        assert lines.collect()
+        plan = _plan(lines).split("Initial Plan")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan
