@@ -62,7 +62,7 @@ def test_feed_profile_does_not_copy_rows_for_each_column(spark):
     assert "Expand" not in _plan(jobs.feed_quality_report(spark, frames.data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("job", [jobs.cart_lines_with_product, jobs.template_mapping_load])
+@pytest.mark.parametrize("job", [jobs.cart_lines_with_product, jobs.template_mapping_load, jobs.build_product])
 def test_lines_are_not_sorted_to_join_small_tables(spark, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
