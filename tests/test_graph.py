@@ -149,3 +149,17 @@ def test_a_product_of_one_large_basket_makes_no_pairs(spark, monkeypatch):
     days = [spark.range(a, b).selectExpr("1L AS customer_id", f"DATE'{day}' AS sold_on", "id AS product_id") for a, b, day in ((0, 3000, "2024-01-01"), (2998, 3100, "2024-01-02"))]
     assert [tuple(r) for r in G.product_pairs(days[0].union(days[1]), 2).collect()] == [(2998, 2999, 2)]
     assert sum(p.count() for p in made) == 2
+
+
+def test_baskets_of_families_are_built_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def family(i):
+        read.add(1)
+        return "ab"[i % 2]
+
+    # Made-up sales: ten baskets of two families.
+    rows = spark.range(20).selectExpr("CAST(id / 2 AS INT) AS customer_id", "DATE'2024-01-01' AS sold_on", "id")
+    sales = rows.withColumn("family", F.udf(family).asNondeterministic()("id"))
+    assert {(tuple(r.items), r.baskets) for r in G.family_itemsets(sales).collect()} == {(("a",), 10), (("b",), 10), (("a", "b"), 10)}
+    assert read.value == 20
