@@ -73,3 +73,8 @@ def test_lines_are_not_sorted_to_join_small_tables(spark, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_numbered_rows_are_read_by_column(spark):
+    rows = spark.range(100).selectExpr("id AS k", "repeat('x', 50) AS text")
+    assert "text" not in _plan(sequential_ids(rows, ["k"], id_col="n").select("n"))
