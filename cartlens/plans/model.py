@@ -36,6 +36,16 @@ def _product_attrs(products: DataFrame) -> DataFrame:
     )
 
 
+def _variation_attrs(products: DataFrame) -> DataFrame:
+    """What a variation row takes from its product, ready before the lines are sorted and stored."""
+    return products.select(
+        F.col("id").alias("product_id"),
+        C.price_units("price").alias("price"),
+        C.price_cents("price").alias("decimal_part"),
+        C.sku_variation("sku").alias("sku"),
+    )
+
+
 def cart_lines_with_product(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Every cart row (repeats kept) whose product is known, with the product's raw fields."""
     joined = carts.join(_product_attrs(products), "product_id")
@@ -73,7 +83,7 @@ def numbered_variation_lines(products: DataFrame, carts: DataFrame) -> DataFrame
     Both ``build_product_variation`` and ``build_cart`` select from this one
     frame, so a cart row and its variation row always carry the same number.
     """
-    lines = carts.join(_product_attrs(products), "product_id")
+    lines = carts.join(_variation_attrs(products), "product_id")
     return sequential_ids(lines, CART_ORDER, id_col="variation_id")
 
 
@@ -83,9 +93,9 @@ def build_product_variation(numbered: DataFrame) -> DataFrame:
         F.col("variation_id").alias("id"),
         "product_id",
         "customer_id",
-        C.price_units("product_price").alias("price"),
-        C.price_cents("product_price").alias("decimal_part"),
-        C.sku_variation("product_sku").alias("sku"),
+        "price",
+        "decimal_part",
+        "sku",
         C.epoch_seconds("created_at").alias("create_time"),
     )
 
@@ -131,7 +141,7 @@ def cart_variation_fanout_summary(carts: DataFrame, products: DataFrame) -> Data
 
 def keyed_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct cart lines (conflicting ids dropped) with a known product, numbered by cart id."""
-    lines = cart_lines(carts).join(_product_attrs(products), "product_id")
+    lines = cart_lines(carts).join(_variation_attrs(products), "product_id")
     return sequential_ids(lines, ["id"], id_col="variation_id")
 
 
@@ -142,9 +152,9 @@ def keyed_product_variation(numbered: DataFrame) -> DataFrame:
         F.col("id").alias("cart_id"),
         "product_id",
         "customer_id",
-        C.price_units("product_price").alias("price"),
-        C.price_cents("product_price").alias("decimal_part"),
-        C.sku_variation("product_sku").alias("sku"),
+        "price",
+        "decimal_part",
+        "sku",
         C.parse_time("created_at").alias("create_time"),
     )
 
@@ -167,7 +177,12 @@ def keyed_customer(customers: DataFrame) -> DataFrame:
 
 
 def keyed_product(products: DataFrame, customers: DataFrame, carts: DataFrame) -> DataFrame:
-    """Declared ``product`` table: each product described by its earliest line.
+    """Declared ``product`` table: each product described by its earliest line."""
+    return keyed_product_of(products, customers, cart_lines(carts))
+
+
+def keyed_product_of(products: DataFrame, customers: DataFrame, distinct_lines: DataFrame) -> DataFrame:
+    """:func:`keyed_product` from distinct cart lines; those of :func:`keyed_lines` will do.
 
     The earliest line has the smallest parsed time (unparseable times last),
     ties by cart id. ``min_by`` folds each product map-side, so the product
@@ -175,7 +190,7 @@ def keyed_product(products: DataFrame, customers: DataFrame, carts: DataFrame) -
     """
     known_customers = customers.select(F.col("id").alias("customer_id"))
     lines = (
-        cart_lines(carts)
+        distinct_lines
         .join(known_customers, "customer_id", "left_semi")
         .withColumn("t", C.parse_time("created_at"))
     )
