@@ -50,18 +50,6 @@ def test_bucketed_tables_join_without_exchange(spark):
     assert "Exchange" not in plan
 
 
-def test_recommendations_shuffle_no_candidates(spark):
-    ratings = spark.range(50).selectExpr("id % 5 AS user_id", "id AS movie_id")
-    movies = spark.range(80).selectExpr("id AS movie_id", "if(id % 2 = 0, 'a|b', 'b') AS genres")
-    plan = _plan(learning.recommend(ratings, movies))
-    assert "explode(sequence" in plan
-    assert "Exchange" not in plan.split("Generate explode(sequence")[0].replace("BroadcastExchange", "")
-
-
-def test_feed_profile_does_not_copy_rows_for_each_column(spark):
-    assert "Expand" not in _plan(jobs.feed_quality_report(spark, frames.data_dir("sf0.001")))
-
-
 @pytest.mark.parametrize("job", [jobs.cart_lines_with_product, jobs.template_mapping_load, jobs.build_product])
 def test_lines_are_not_sorted_to_join_small_tables(spark, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -75,6 +63,24 @@ def test_lines_are_not_sorted_to_join_small_tables(spark, job):
     assert "SortMergeJoin" not in plan
 
 
+def test_feed_profile_does_not_copy_rows_for_each_column(spark):
+    assert "Expand" not in _plan(jobs.feed_quality_report(spark, frames.data_dir("sf0.001")))
+
+
 def test_numbered_rows_are_read_by_column(spark):
     rows = spark.range(100).selectExpr("id AS k", "repeat('x', 50) AS text")
     assert "text" not in _plan(sequential_ids(rows, ["k"], id_col="n").select("n"))
+
+
+def test_product_table_reads_the_numbered_lines(spark):
+    feeds = [read_feed(spark, frames.data_dir("sf0.001"), name) for name in ("products", "customers", "carts")]
+    files = pipeline.keyed_tables(*feeds)["product"].inputFiles()
+    assert files and not any("carts.parquet" in f for f in files)
+
+
+def test_recommendations_shuffle_no_candidates(spark):
+    ratings = spark.range(50).selectExpr("id % 5 AS user_id", "id AS movie_id")
+    movies = spark.range(80).selectExpr("id AS movie_id", "if(id % 2 = 0, 'a|b', 'b') AS genres")
+    plan = _plan(learning.recommend(ratings, movies))
+    assert "explode(sequence" in plan
+    assert "Exchange" not in plan.split("Generate explode(sequence")[0].replace("BroadcastExchange", "")
