@@ -9,15 +9,14 @@ from cartlens.operators.quality import table_row_counts
 from cartlens.plans import analytics as A
 from cartlens.plans import prices as PR
 from cartlens.plans.sales import sales_lines
-from cartlens.session import checkpoint_dir
+from cartlens.session import stored
 
 
 def sales_reports(
     products: DataFrame, customers: DataFrame, carts: DataFrame, price_changes: DataFrame
 ) -> dict[str, DataFrame]:
     """Each report by name. The sales view is computed once and shared by all of them."""
-    checkpoint_dir(carts.sparkSession)
-    every_sale = sales_lines(carts, products, customers, require_price=False).checkpoint()
+    every_sale = stored(sales_lines(carts, products, customers, require_price=False), "sales")
     sales = every_sale.filter(F.col("price").isNotNull())
     intervals = PR.price_intervals(products, price_changes)
     return {
